@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from velodata.functions.columns import month_label, whole_seconds_between
 from velodata.schema import TRIP_COLUMNS
 
-# Within one file month the surviving copy of a ride: earliest start, then first line.
-_WITHIN_MONTH_ORDER = [F.col("started_at").asc_nulls_last(), F.col("member").asc_nulls_last(),
-                       F.col("line_no").asc_nulls_last()]
+
+def _within_month_order() -> list[Column]:
+    """Within one file month the surviving copy of a ride: earliest start, then first line."""
+    return [F.col("started_at").asc_nulls_last(), F.col("member").asc_nulls_last(),
+            F.col("line_no").asc_nulls_last()]
 
 
 def validity(df: DataFrame) -> Column:
@@ -40,7 +42,7 @@ def dedupe_per_month(valid: DataFrame) -> DataFrame:
     ``row_number() == 1`` is planned with a per-partition group limit before the
     shuffle, so repeated rides are thinned map-side.
     """
-    w = Window.partitionBy("file_year", "file_month", "ride_id").orderBy(*_WITHIN_MONTH_ORDER)
+    w = Window.partitionBy("file_year", "file_month", "ride_id").orderBy(*_within_month_order())
     return (valid.withColumn("_rank", F.row_number().over(w))
                  .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -53,7 +55,7 @@ def stored_trips(valid: DataFrame) -> DataFrame:
     One window over ride id computes it in a single shuffle.
     """
     w = Window.partitionBy("ride_id").orderBy(
-        F.col("file_year").desc(), F.col("file_month").desc(), *_WITHIN_MONTH_ORDER)
+        F.col("file_year").desc(), F.col("file_month").desc(), *_within_month_order())
     return (valid.withColumn("_rank", F.row_number().over(w))
                  .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -83,7 +85,7 @@ def reject_reasons(typed_all: DataFrame) -> DataFrame:
               .when(F.col("ended_at") < F.col("started_at"), "ends_before_start"))
     tagged = typed_all.withColumn("reason", reason).withColumn("_valid", F.col("reason").isNull())
     # Rank valid lines among themselves; invalid lines form their own windows and are ignored.
-    w = Window.partitionBy("_valid", "file_year", "file_month", "ride_id").orderBy(*_WITHIN_MONTH_ORDER)
+    w = Window.partitionBy("_valid", "file_year", "file_month", "ride_id").orderBy(*_within_month_order())
     ranked = tagged.withColumn("_rank", F.row_number().over(w))
     out = ranked.withColumn(
         "reason", F.when(F.col("_valid") & (F.col("_rank") > 1), F.lit("duplicate_ride_id"))
