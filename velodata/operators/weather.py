@@ -18,15 +18,15 @@ def upsert_weather(hours: DataFrame, stored: DataFrame | None = None) -> DataFra
     """
     batch = hours.select(
         "observed_at", "temperature_c", "precipitation_mm",
-        F.col("fetched_at").alias("loaded_at"),
-        F.struct(F.lit(1).alias("tier"), F.col("fetched_at"), F.col("fetch_id").cast("bigint"),
-                 F.col("pos").cast("bigint")).alias("_order"))
+        F.col("fetched_at").alias("loaded_at"), F.lit(1).alias("_tier"),
+        F.col("fetched_at").alias("_fetched_at"), F.col("fetch_id").cast("bigint").alias("_fetch_id"),
+        F.col("pos").cast("bigint").alias("_pos"))
     if stored is not None:
         batch = stored.select(
-            "observed_at", "temperature_c", "precipitation_mm", "loaded_at",
-            F.struct(F.lit(0).alias("tier"), F.col("loaded_at").alias("fetched_at"),
-                     F.lit(0).cast("bigint").alias("fetch_id"),
-                     F.lit(0).cast("bigint").alias("pos")).alias("_order")).unionByName(batch)
+            "observed_at", "temperature_c", "precipitation_mm", "loaded_at", F.lit(0).alias("_tier"),
+            F.col("loaded_at").alias("_fetched_at"), F.lit(0).cast("bigint").alias("_fetch_id"),
+            F.lit(0).cast("bigint").alias("_pos")).unionByName(batch)
+    batch = batch.withColumn("_order", F.struct("_tier", "_fetched_at", "_fetch_id", "_pos"))
     latest = F.max_by(F.struct("temperature_c", "precipitation_mm"), F.col("_order"))
     return (batch.where(F.col("observed_at").isNotNull())
             .groupBy("observed_at")
