@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velodata.schema import TRIP_TIME_FORMAT
@@ -13,6 +13,20 @@ from velodata.schema import TRIP_TIME_FORMAT
 _TRIP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
 
 
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add (or replace) columns whose values are computed exactly once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns it
+    reads, substituting their definitions; an expensive parse then runs again
+    in the filter, and before any repartition that was meant to spread it.
+    Producing the columns from a one-row generator keeps later filters above
+    the computation.
+    """
+    kept = [c for c in df.columns if c not in columns]
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*kept, F.inline(F.array(packed)))
+
+
 def strict_trip_time(text: Column) -> Column:
     """Parse a zone-less trip time strictly; any other text gives NULL.
 
@@ -76,9 +90,8 @@ def variant_field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def truthy_flag(v: Column, name: str) -> Column:
-    """A status flag as boolean: true only for JSON true or a non-zero number."""
-    field = variant_field(v, name)
+def truthy_flag(field: Column) -> Column:
+    """A flag held as a variant, as boolean: true only for JSON true or a non-zero number."""
     kind = F.schema_of_variant(field)
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     return (F.when(kind == "BOOLEAN", F.try_variant_get(field, "$", "boolean"))

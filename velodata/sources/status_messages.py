@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velodata.functions.columns import is_json_object_text, truthy_flag, variant_field
+from velodata.functions.columns import is_json_object_text, truthy_flag, variant_field, with_computed
 from velodata.schema import STATUS_COUNTS, STATUS_FLAGS
 
 
@@ -22,7 +22,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     variant ``record`` is kept for typing.
     """
     v = F.try_parse_json(F.col("value"))
-    with_v = messages.where(F.col("value").isNotNull()).withColumn("_v", v)
+    with_v = with_computed(messages.where(F.col("value").isNotNull()), {"_v": v})
     parsed = is_json_object_text(F.col("value"), F.col("_v"))
     record = F.when(parsed, F.col("_v"))
     return with_v.select(
@@ -32,44 +32,58 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.try_variant_get(record, "$.last_reported", "bigint").alias("last_reported"))
 
 
-def _count(record: Column, name: str) -> Column:
+def _field(name: str) -> Column:
+    return F.col(f"_f_{name}")
+
+
+def with_fields(decoded: DataFrame) -> DataFrame:
+    """Extract each count and flag field once, as a variant (NULL when absent)."""
+    return with_computed(decoded, {f"_f_{c}": variant_field(F.col("record"), c)
+                                   for c in [*STATUS_COUNTS, *STATUS_FLAGS]})
+
+
+def _count(name: str) -> Column:
     """A count: 0 when absent, NULL when an explicit null or not a number."""
-    field = variant_field(record, name)
+    field = _field(name)
     return (F.when(field.isNull(), F.lit(0))
             .when(F.is_variant_null(field), F.lit(None).cast("int"))
             .otherwise(F.try_variant_get(field, "$", "int")))
 
 
-def _bad_count(record: Column) -> Column:
-    bad = [variant_field(record, c).isNotNull() & _count(record, c).isNull() for c in STATUS_COUNTS]
+def _flag(name: str) -> Column:
+    return truthy_flag(_field(name))
+
+
+def _bad_count() -> Column:
+    bad = [_field(c).isNotNull() & _count(c).isNull() for c in STATUS_COUNTS]
     out = bad[0]
     for b in bad[1:]:
         out = out | b
     return out
 
 
-def unusable_reason(decoded: DataFrame) -> Column:
-    """Why a decoded message cannot become a snapshot, or NULL when it can."""
+def unusable_reason() -> Column:
+    """Why a decoded message (with its fields extracted) cannot become a snapshot, or NULL."""
     return (F.when(~F.col("parsed"), F.lit("unparseable"))
             .when(F.col("station_id").isNull(), F.lit("missing_station_id"))
             .when(F.col("last_reported").isNull(), F.lit("missing_last_reported"))
-            .when(_bad_count(F.col("record")), F.lit("null_count")))
+            .when(_bad_count(), F.lit("null_count")))
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Messages with a value that cannot become snapshots, with the first reason."""
-    return (decoded.withColumn("reason", unusable_reason(decoded))
+    return (with_fields(decoded).withColumn("reason", unusable_reason())
             .where(F.col("reason").isNotNull())
             .select("partition", "offset", "reason"))
 
 
 def normalize(decoded: DataFrame) -> DataFrame:
     """Usable records typed: absent counts 0, flags coerced, ``observed_at`` from the report epoch."""
-    usable = decoded.where(unusable_reason(decoded).isNull())
-    record = F.col("record")
+    fields = with_fields(decoded)
+    usable = fields.where(unusable_reason().isNull())
     return usable.select(
         "partition", "offset", "station_id", "last_reported",
         F.timestamp_seconds(F.col("last_reported")).alias("observed_at"),
-        *[_count(record, c).alias(c) for c in STATUS_COUNTS],
-        *[truthy_flag(record, c).alias(c) for c in STATUS_FLAGS],
+        *[_count(c).alias(c) for c in STATUS_COUNTS],
+        *[_flag(c).alias(c) for c in STATUS_FLAGS],
         "arrived_at")

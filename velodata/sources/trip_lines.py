@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodata.functions.columns import file_month_number, file_year, strict_trip_time
+from velodata.functions.columns import file_month_number, file_year, strict_trip_time, with_computed
 from velodata.schema import TRIP_COLUMNS, TRIP_CSV_DDL
 
 
@@ -37,8 +37,8 @@ def archive_members(lines: DataFrame) -> DataFrame:
 
 def type_trip_fields(df: DataFrame) -> DataFrame:
     """Type the two trip times strictly; other text is copied unchanged."""
-    return (df.withColumn("started_at", strict_trip_time(F.col("started_at")))
-              .withColumn("ended_at", strict_trip_time(F.col("ended_at"))))
+    return with_computed(df, {"started_at": strict_trip_time(F.col("started_at")),
+                              "ended_at": strict_trip_time(F.col("ended_at"))})
 
 
 def typed_trip_lines(lines: DataFrame, csv_only: bool = True) -> DataFrame:
