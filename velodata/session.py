@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -29,21 +29,32 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs may write tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh temporary folder, set as its checkpoint directory too.
+    It is the cluster's ``spark.checkpoint.dir``, which also becomes the
+    context's checkpoint directory. Only a local session without one gets a
+    fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="velodata-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_area(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/velodata/{name}-{uuid.uuid4().hex}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    For a result that a job reuses several times: it is computed once, and a
+    lost executor costs a re-read instead of a recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
