@@ -176,8 +176,13 @@ def materialize_mart(mart: DataFrame, path: str, partitions: int | None = None)
 
 
 def demand_history(spark: SparkSession, mart_path: str, station_id: str) -> DataFrame:
-    """One station's mart rows in hour order; the station filter is pushed to the Parquet scan."""
-    return spark.read.parquet(mart_path).where(F.col("station_id") == station_id).orderBy("hour")
+    """One station's mart rows in hour order; the station filter is pushed to the Parquet scan.
+
+    A station has at most one row per hour of the mart's period, so its rows
+    are sorted in one task, which spares the sampling job of a global sort.
+    """
+    rows = spark.read.parquet(mart_path).where(F.col("station_id") == station_id)
+    return rows.coalesce(1).sortWithinPartitions("hour")
 
 
 def mart_materialize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,13 @@ from velodata.sources.status_messages import decode_messages, normalize
 
 
 def start_ingest_rate(messages: DataFrame, out: str, checkpoint: str, watermark: str = "1 hour",
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Start counting usable records per one-minute tumbling window of ``arrived_at``."""
+                      trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start counting usable records per one-minute tumbling window of ``arrived_at``.
+
+    ``state_partitions`` (default: the cluster's cores) fixes how many state
+    store partitions the aggregate keeps; it is recorded by the checkpoint at
+    the first start and kept on restarts.
+    """
     usable = normalize(decode_messages(messages))
     counts = (usable.withWatermark("arrived_at", watermark)
               .groupBy(F.window("arrived_at", "1 minute"))
@@ -28,9 +33,16 @@ def start_ingest_rate(messages: DataFrame, out: str, checkpoint: str, watermark:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
 
-    return (counts.writeStream.outputMode("update").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 minute"})).start())
+    spark = messages.sparkSession
+    chosen = str(state_partitions or spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", chosen)
+    try:
+        return (counts.writeStream.outputMode("update").foreachBatch(handle)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 minute"})).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_rates(spark: SparkSession, out: str) -> DataFrame:
