@@ -36,10 +36,20 @@ def poll_sequence(good_polls: DataFrame) -> DataFrame:
     return good_polls.select("poll_id", "system_id", F.row_number().over(w).alias("poll_seq"))
 
 
-def with_previous(latest: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Each station listing with the sequence number and tracked fields of its previous listing."""
-    numbered = join_small(latest, sequence.select("poll_id", "poll_seq"), "poll_id")
-    w = Window.partitionBy("system_id", "station_id").orderBy("poll_seq")
+def with_previous(records: DataFrame, sequence: DataFrame) -> DataFrame:
+    """Each station listing with the sequence number and tracked fields of its previous listing.
+
+    ``records`` may still list a station twice in one poll (with ``pos``): the
+    earlier listing is dropped in the same window pass that finds the
+    previous poll's listing, so the records are shuffled once, by station.
+    """
+    numbered = join_small(records.where(F.col("station_id").isNotNull()),
+                          sequence.select("poll_id", "poll_seq"), "poll_id")
+    order = ["poll_seq", "pos"] if "pos" in records.columns else ["poll_seq"]
+    w = Window.partitionBy("system_id", "station_id").orderBy(*order)
+    if "pos" in records.columns:
+        numbered = (numbered.withColumn("_later", F.lead("poll_seq").over(w) == F.col("poll_seq"))
+                    .where(~F.coalesce(F.col("_later"), F.lit(False))).drop("_later"))
     prev = F.lag(F.struct(F.col("poll_seq"), *POLL_TRACKED)).over(w)
     return numbered.withColumn("_prev", prev)
 
@@ -52,7 +62,10 @@ def is_change() -> Column:
 
 
 def change_log(latest: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Every emitted (poll, station) over the archive, with the tracked fields of that poll."""
+    """Every emitted (poll, station) over the archive, with the tracked fields of that poll.
+
+    ``latest`` is either one record per poll and station or the raw listings.
+    """
     return (with_previous(latest, sequence).where(is_change())
             .select("poll_id", "system_id", "station_id", *POLL_TRACKED, "record"))
 

@@ -19,7 +19,9 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     new counts under an old report time are ignored. ``ingested_at`` is the
     arrival time of the kept record.
     """
-    w = Window.partitionBy(*KEY).orderBy("arrived_at", "partition", "offset")
+    # observed_at follows from last_reported; keying on it too lets a time filter
+    # downstream be pushed below the deduplication.
+    w = Window.partitionBy(*KEY, "observed_at").orderBy("arrived_at", "partition", "offset")
     return (records.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .select(*[c for c in SNAPSHOT_COLUMNS if c != "ingested_at"],

@@ -45,16 +45,21 @@ def status_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
                        "last_reported")
 
 
+def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station listing of every good poll, repeats within a poll included."""
+    return status_feed.poll_records(_payloads(spark, data_dir))
+
+
 def status_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station the poller emits over the archive of polls."""
-    changes = poll_ops.change_log(latest(spark, data_dir), sequence(spark, data_dir))
+    changes = poll_ops.change_log(listings(spark, data_dir), sequence(spark, data_dir))
     return changes.select("poll_id", "station_id", "num_bikes_available", "num_docks_available",
                           "last_reported")
 
 
 def status_event_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed messages for every emitted station, written to a message sink and read back."""
-    changes = poll_ops.change_log(latest(spark, data_dir), sequence(spark, data_dir))
+    changes = poll_ops.change_log(listings(spark, data_dir), sequence(spark, data_dir))
     target = work_area(spark, "station-status-messages")
     write_messages(poll_ops.encode_messages(changes), target)
     return spark.read.parquet(target).select("poll_id", "topic", "key", "value")
@@ -62,4 +67,4 @@ def status_event_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_station_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the good polls it was missing from after first appearing."""
-    return poll_ops.dropouts(latest(spark, data_dir), sequence(spark, data_dir))
+    return poll_ops.dropouts(listings(spark, data_dir), sequence(spark, data_dir))
