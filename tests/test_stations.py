@@ -20,6 +20,7 @@ CASES = [
     (stn.stations_scd2_merge, sql.STATIONS_SCD2_MERGE_SQL, ["station_id", "valid_from"]),
     (stn.station_history_page, sql.STATION_HISTORY_PAGE_SQL, ["station_id", "observed_at"]),
     (stn.trip_station_enrich, sql.TRIP_STATION_ENRICH_SQL, ["ride_id"]),
+    (stn.station_fill_rate_hourly, sql.STATION_FILL_RATE_HOURLY_SQL, ["station_id", "hour"]),
 ]
 
 

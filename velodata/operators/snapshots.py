@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velodata.functions.joins import join_small
 from velodata.schema import STATUS_COUNTS, STATUS_FLAGS
 
 SNAPSHOT_COLUMNS = ["station_id", "last_reported", "observed_at", *STATUS_COUNTS, *STATUS_FLAGS,
@@ -95,3 +96,21 @@ def rows_per_minute(records: DataFrame) -> DataFrame:
     return (records.groupBy(F.window("arrived_at", "1 minute"))
             .agg(F.count(F.lit(1)).alias("rows_written"))
             .select(F.col("window.start").alias("window_start"), "rows_written"))
+
+
+def fill_rate_hourly(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per station and UTC hour: how full the station was, against the capacity then in force.
+
+    Each snapshot is matched to the station version valid at its observation
+    time; versions are a small dimension, broadcast once counted. ``avg_fill``
+    is the mean of bikes over capacity, NULL when no capacity is known.
+    """
+    v = versions.select(F.col("station_id").alias("_sid"), F.col("capacity"),
+                        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    cond = ((F.col("station_id") == F.col("_sid")) & (F.col("observed_at") >= F.col("_from"))
+            & (F.col("_to").isNull() | (F.col("observed_at") < F.col("_to"))))
+    matched = join_small(snapshots.select("station_id", "observed_at", "num_bikes_available"), v, cond, "left")
+    fill = F.try_divide(F.col("num_bikes_available").cast("double"), F.nullif(F.col("capacity"), F.lit(0)))
+    return (matched.groupBy("station_id", F.date_trunc("hour", "observed_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("snapshots"), F.avg("num_bikes_available").alias("avg_bikes"),
+                 F.max_by("capacity", "observed_at").alias("capacity"), F.avg(fill).alias("avg_fill")))

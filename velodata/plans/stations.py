@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velodata.functions.ordering import with_global_position
 from velodata.operators import stations as st
+from velodata.operators.snapshots import fill_rate_hourly
 from velodata.plans import common
 from velodata.plans.snapshots import snapshots as stored_snapshots
 from velodata.schema import STATION_FIELDS, STATUS_COUNTS, STATUS_FLAGS
@@ -119,3 +120,8 @@ def station_history_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored trip with the station version in force at its start."""
     return st.trip_start_versions(common.stored_trips(spark, data_dir), history(spark, data_dir))
+
+
+def station_fill_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each station was per hour, against the capacity in force at each snapshot."""
+    return fill_rate_hourly(stored_snapshots(spark, data_dir), history(spark, data_dir))

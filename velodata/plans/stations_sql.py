@@ -149,3 +149,17 @@ TRIP_STATION_ENRICH_SQL = with_parts({
 SELECT ride_id, start_station_id, station_uuid, capacity, region_id FROM m
 QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY station_uuid NULLS LAST) = 1
 """)
+
+# Hourly fill of each station against the capacity of the version in force at each snapshot.
+STATION_FILL_RATE_HOURLY_SQL = with_parts({
+    "s": SNAPSHOTS_SQL,
+    "v": STATION_VERSIONS_SQL,
+    "m": """SELECT s.station_id, s.observed_at, s.num_bikes_available, v.capacity
+            FROM s LEFT JOIN v ON s.station_id = v.station_id AND s.observed_at >= v.valid_from
+             AND (v.valid_to IS NULL OR s.observed_at < v.valid_to)""",
+}, """
+SELECT station_id, date_trunc('hour', observed_at) AS hour, count(*) AS snapshots,
+       avg(num_bikes_available) AS avg_bikes, arg_max(capacity, observed_at) AS capacity,
+       avg(num_bikes_available / nullif(capacity, 0)) AS avg_fill
+FROM m GROUP BY ALL
+""")
