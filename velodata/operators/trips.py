@@ -83,14 +83,13 @@ def reject_reasons(typed_all: DataFrame) -> DataFrame:
               .when(F.col("ended_at").isNull(), "bad_ended_at")
               .when(F.col("member_casual").isNull(), "missing_member_casual")
               .when(F.col("ended_at") < F.col("started_at"), "ends_before_start"))
-    tagged = typed_all.withColumn("reason", reason).withColumn("_valid", F.col("reason").isNull())
-    # Rank valid lines among themselves; invalid lines form their own windows and are ignored.
-    w = Window.partitionBy("_valid", "file_year", "file_month", "ride_id").orderBy(*_within_month_order())
-    ranked = tagged.withColumn("_rank", F.row_number().over(w))
-    out = ranked.withColumn(
-        "reason", F.when(F.col("_valid") & (F.col("_rank") > 1), F.lit("duplicate_ride_id"))
-        .otherwise(F.col("reason")))
-    return out.where(F.col("reason").isNotNull()).select("member", "line_no", "ride_id", "reason")
+    tagged = typed_all.withColumn("reason", reason)
+    invalid = tagged.where(F.col("reason").isNotNull())
+    # Only valid lines, which all have a ride id, are ranked; NULL ids never form one hot window.
+    w = Window.partitionBy("file_year", "file_month", "ride_id").orderBy(*_within_month_order())
+    losers = (tagged.where(F.col("reason").isNull()).withColumn("_rank", F.row_number().over(w))
+              .where(F.col("_rank") > 1).withColumn("reason", F.lit("duplicate_ride_id")))
+    return invalid.unionByName(losers.drop("_rank")).select("member", "line_no", "ride_id", "reason")
 
 
 def month_spill(deduped: DataFrame) -> DataFrame:
