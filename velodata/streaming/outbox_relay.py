@@ -1,8 +1,8 @@
 """The outbox relay as a stream: publish pending events at least once, mark them once acknowledged.
 
-New outbox rows arrive as a stream. Every micro-batch adds them to the
-relay's copy of the outbox, then publishes the pending events of mapped
-types (routed before any limit, so unmapped rows never block the queue) and
+New outbox rows arrive as a stream. Every micro-batch adds the unpublished
+ones to the relay's backlog, publishes the backlog's events of mapped types
+(routed before any limit, so unmapped rows never block the queue) and
 records the acknowledgements the publisher returns. Events whose delivery
 failed stay pending and are sent again by a later batch. Consumers can drop
 redeliveries by the message key, the outbox id.
@@ -24,11 +24,15 @@ Publisher = Callable[[DataFrame, int], DataFrame]
 
 
 def file_publisher(messages_path: str) -> Publisher:
-    """Publish by appending the messages to a Parquet message log; a completed write acknowledges all."""
+    """Publish by appending the messages to a Parquet message log, one folder per batch.
+
+    A completed write acknowledges every message of the batch; a batch sent
+    again after a restart is appended again, which consumers drop by key.
+    """
     def publish(messages: DataFrame, batch_id: int) -> DataFrame:
-        stamped = messages.withColumn("batch_id", F.lit(batch_id))
-        write_messages(stamped, messages_path)
-        written = messages.sparkSession.read.parquet(messages_path).where(F.col("batch_id") == batch_id)
+        folder = f"{messages_path}/batch_id={batch_id}"
+        write_messages(messages, folder)
+        written = messages.sparkSession.read.parquet(folder)
         return written.select(F.col("key").cast("bigint").alias("outbox_id"), "topic",
                               F.current_timestamp().alias("reported_at"),
                               F.lit(None).cast("string").alias("error"))
@@ -39,25 +43,37 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if files.exists(spark, path) else None
 
 
+def _pending_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    done = sorted(int(n[2:]) for n in files.child_folders(spark, root)
+                  if n.startswith("b=") and files.exists(spark, f"{root}/{n}/_SUCCESS"))
+    earlier = [b for b in done if b < batch_id]
+    return spark.read.parquet(f"{root}/b={earlier[-1]:09d}") if earlier else None
+
+
 def relay_batch(batch: DataFrame, batch_id: int, state: str, publish: Publisher,
                 max_per_batch: int | None = None) -> None:
-    """One relay step: take in new outbox rows, publish what is pending, record acknowledgements."""
+    """One relay step: take in new outbox rows, publish what is pending, record acknowledgements.
+
+    Only the pending backlog is read, never the whole outbox history. Each
+    step's outbox rows, acknowledgements and remaining backlog are written
+    under its batch id, so a replayed step overwrites its own output.
+    """
     spark = batch.sparkSession
-    outbox_path, acks_path = f"{state}/outbox", f"{state}/acks"
-    known = _read(spark, outbox_path)
-    fresh = batch if known is None else batch.join(known.select("id"), "id", "left_anti")
-    fresh.write.mode("append").parquet(outbox_path)
-    outbox = spark.read.parquet(outbox_path)
-    acks = _read(spark, acks_path)
-    waiting = outbox.where(F.col("published_at").isNull())
-    if acks is not None:
-        waiting = waiting.join(ob.first_acknowledgements(acks).select(F.col("outbox_id").alias("id")),
-                               "id", "left_anti")
+    if files.exists(spark, f"{state}/pending/b={batch_id:09d}/_SUCCESS"):
+        return
+    batch.write.mode("overwrite").parquet(f"{state}/outbox/batch_id={batch_id}")
+    fresh = spark.read.parquet(f"{state}/outbox/batch_id={batch_id}").where(F.col("published_at").isNull())
+    before = _pending_before(spark, f"{state}/pending", batch_id)
+    waiting = fresh if before is None else before.unionByName(fresh)
     routed = ob.route(waiting)
     if max_per_batch is not None:
         routed = routed.orderBy("outbox_id").limit(max_per_batch)
     reports = publish(routed, batch_id)
-    reports.select("outbox_id", "topic", "reported_at", "error").write.mode("append").parquet(acks_path)
+    acks_path = f"{state}/acks/batch_id={batch_id}"
+    reports.select("outbox_id", "topic", "reported_at", "error").write.mode("overwrite").parquet(acks_path)
+    acked = spark.read.parquet(acks_path).where(F.col("error").isNull()).select(F.col("outbox_id").alias("id"))
+    (waiting.join(acked, "id", "left_anti")
+     .write.mode("overwrite").parquet(f"{state}/pending/b={batch_id:09d}"))
 
 
 def start_outbox_relay(outbox_rows: DataFrame, state: str, checkpoint: str, publish: Publisher,
@@ -73,7 +89,7 @@ def start_outbox_relay(outbox_rows: DataFrame, state: str, checkpoint: str, publ
 
 def relay_state(spark: SparkSession, state: str) -> DataFrame:
     """The relay's outbox after its acknowledgements: id, event type, published_at, pending."""
-    outbox = spark.read.parquet(f"{state}/outbox")
+    outbox = spark.read.parquet(f"{state}/outbox").drop("batch_id")
     acks = _read(spark, f"{state}/acks")
     if acks is None:
         acks = spark.createDataFrame([], "outbox_id bigint, topic string, reported_at timestamp, error string")
