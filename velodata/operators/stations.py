@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velodata.functions.columns import differs
 from velodata.functions.joins import join_small
-from velodata.schema import STATION_FIELDS, STATION_TRACKED
+from velodata.schema import STATION_FIELDS, STATION_TRACKED, STATUS_COUNTS, STATUS_FLAGS
 
 VERSION_COLUMNS = [*STATION_FIELDS, "valid_from", "valid_to"]
 
@@ -127,3 +127,23 @@ def page_after(stations: DataFrame, after: str | None, limit: int = 50) -> DataF
         raise ValueError("limit must be between 1 and 200")
     rows = stations if after is None else stations.where(F.col("station_id") > F.lit(after))
     return rows.orderBy("station_id").limit(limit + 1)
+
+
+def first_history_pages(snapshots: DataFrame, open_ids: DataFrame, limit: int = 50) -> DataFrame:
+    """For every open station at once, its newest ``limit`` snapshots and the next-page cursor.
+
+    A station's history is served only while it has an open version. The
+    cursor is the page's oldest observation when more exist; the next page
+    takes ``observed_at < cursor``. ``rank <= limit + 1`` becomes a
+    per-partition group limit, so a busy station never ships its whole history.
+    """
+    snaps = snapshots.join(open_ids, "station_id", "left_semi")
+    w = Window.partitionBy("station_id").orderBy(F.col("observed_at").desc())
+    top = snaps.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit + 1)
+    per = Window.partitionBy("station_id")
+    more = F.max("_rank").over(per) > limit
+    oldest = F.min(F.when(F.col("_rank") <= limit, F.col("observed_at"))).over(per)
+    return (top.withColumn("next_cursor", F.when(more, oldest))
+            .where(F.col("_rank") <= limit)
+            .select("station_id", F.col("_rank").cast("int").alias("position"), "observed_at",
+                    *STATUS_COUNTS, *STATUS_FLAGS, "next_cursor"))

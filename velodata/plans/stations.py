@@ -10,7 +10,7 @@ from velodata.operators import stations as st
 from velodata.operators.snapshots import fill_rate_hourly
 from velodata.plans import common
 from velodata.plans.snapshots import snapshots as stored_snapshots
-from velodata.schema import STATION_FIELDS, STATUS_COUNTS, STATUS_FLAGS
+from velodata.schema import STATION_FIELDS
 from velodata.session import prepare
 from velodata.sources import station_feed
 from velodata.sources.tables import read_table
@@ -105,16 +105,7 @@ def stations_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_history_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """First page of each open station's snapshots, newest first, with the next cursor."""
     open_ids = st.current(history(spark, data_dir)).select("station_id")
-    snaps = stored_snapshots(spark, data_dir).join(open_ids, "station_id", "left_semi")
-    w = Window.partitionBy("station_id").orderBy(F.col("observed_at").desc())
-    top = snaps.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= PAGE_LIMIT + 1)
-    per = Window.partitionBy("station_id")
-    more = F.max("_rank").over(per) > PAGE_LIMIT
-    oldest = F.min(F.when(F.col("_rank") <= PAGE_LIMIT, F.col("observed_at"))).over(per)
-    return (top.withColumn("next_cursor", F.when(more, oldest))
-            .where(F.col("_rank") <= PAGE_LIMIT)
-            .select("station_id", F.col("_rank").cast("int").alias("position"), "observed_at",
-                    *STATUS_COUNTS, *STATUS_FLAGS, "next_cursor"))
+    return st.first_history_pages(stored_snapshots(spark, data_dir), open_ids, PAGE_LIMIT)
 
 
 def trip_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
