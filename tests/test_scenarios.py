@@ -160,3 +160,29 @@ def test_close_and_open_share_one_instant(spark):
     after = stn.apply_feed(history, feed)
     rows = {(r.station_id, r.valid_from, r.valid_to) for r in after.collect()}
     assert rows == {("s1", T0, None), ("s2", T0, as_of), ("s2", as_of, None), ("s3", T0, None), ("s4", as_of, None)}
+
+
+def test_zip_archives_read_like_the_landed_lines(spark, tmp_path):
+    import zipfile
+
+    from velodata.sources.archives import archive_lines, lines_as_fields
+    from velodata.sources.trip_lines import archive_members, typed_trip_lines
+
+    header = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
+              "end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual\n")
+    lines = ['AAA1,classic_bike,2024-02-01 10:00:00.000,2024-02-01 10:10:00.500,"Main St, North",6364.07,'
+             'Pier,5329.03,40.1,-74.1,40.2,-74.2,member\n',
+             "AAA2,electric_bike,2024-02-01 11:00:00,2024-02-01 11:05:00.000,,,,,40.1,-74.1,,,casual\n"]
+    path = tmp_path / "202402-bs-aa-tripdata.zip"
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("202402-bs-aa-tripdata_1.csv", header + "".join(lines))
+        zf.writestr("202402-bs-aa-tripdata_readme.txt", "# notes\nmade up\n")
+        zf.writestr("__MACOSX/._202402-bs-aa-tripdata_1.csv", "\x00\x05junk\n")
+    fields = lines_as_fields(archive_lines(spark, str(tmp_path)))
+    members = {(r.member, r.lines) for r in archive_members(fields).collect()}
+    assert members == {("202402-bs-aa-tripdata_1.csv", 2), ("__MACOSX/._202402-bs-aa-tripdata_1.csv", 1)}
+    typed = {r.ride_id: r for r in typed_trip_lines(fields).collect()}
+    first = typed["AAA1"]
+    assert (first.file_year, first.file_month, first.line_no) == (2024, 2, 2)
+    assert first.start_station_name == "Main St, North" and first.start_station_id == "6364.07"
+    assert first.end_lat == 40.2 and typed["AAA2"].started_at is None and typed["AAA2"].end_station_id is None

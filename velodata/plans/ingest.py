@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from velodata.operators import quality as q
@@ -82,10 +82,11 @@ def monthly_ingest_run(spark: SparkSession, data_dir: str, store: str, year: int
     """Expand, clean, land the lake month, replace trips by ride id and upsert the month's weather."""
     prepare(spark)
     typed = common.typed_lines(spark, data_dir)
-    lake.overwrite_month(month_batch(typed, year, month), f"{store}/lake", year, month)
+    written = Observation()
+    batch = month_batch(typed, year, month).observe(written, F.count(F.lit(1)).alias("cleaned"))
+    lake.overwrite_month(batch, f"{store}/lake", year, month)
     landed = lake.read_month(spark, f"{store}/lake", year, month)
-    cleaned = landed.count()
-    report = IngestReport(year, month, {"cleaned": cleaned})
+    report = IngestReport(year, month, {"cleaned": int(written.get["cleaned"])})
     report.counts.update(load_trips(spark, landed, f"{store}/trips"))
     if weather:
         upsert_month_weather(spark, read_table(spark, data_dir, "weather_responses"),
