@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,9 +61,11 @@ def extra_open_versions(name: str, versions: DataFrame) -> DataFrame:
 
 def first_per_key(requests: DataFrame) -> DataFrame:
     """The first request per non-NULL idempotency key by (received_at, request_id), unvalidated."""
-    w = Window.partitionBy("idempotency_key").orderBy("received_at", "request_id")
+    columns = requests.columns
+    first = F.min_by(F.struct(*columns), F.struct("received_at", "request_id"))
     return (requests.where(F.col("idempotency_key").isNotNull())
-            .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank"))
+            .groupBy("idempotency_key").agg(first.alias("_f"))
+            .select(*[F.col(f"_f.{c}").alias(c) for c in columns]))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

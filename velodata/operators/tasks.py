@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velodata.schema import TASK_ACTIONS, TASK_AGGREGATE, TASK_CREATED
 
 TASK_COLUMNS = ["id", "idempotency_key", "station_id", "action", "bike_count", "status", "created_at"]
+REQUEST_COLUMNS = ["request_id", "idempotency_key", "station_id", "action", "bike_count", "received_at"]
 
 
 def invalid_reason() -> Column:
@@ -18,16 +19,16 @@ def invalid_reason() -> Column:
             .when(~F.coalesce(F.col("bike_count") > 0, F.lit(False)), F.lit("invalid_bike_count")))
 
 
-def _ranked_valid(requests: DataFrame) -> DataFrame:
-    w = Window.partitionBy("idempotency_key").orderBy("received_at", "request_id")
-    return (requests.where(invalid_reason().isNull())
-            .withColumn("_rank", F.row_number().over(w))
-            .withColumn("_first", F.first(F.struct("station_id", "action", "bike_count")).over(w)))
-
-
 def accepted_requests(requests: DataFrame) -> DataFrame:
-    """Per key, the earliest valid request by (received_at, request_id)."""
-    return _ranked_valid(requests).where(F.col("_rank") == 1).drop("_rank", "_first")
+    """Per key, the earliest valid request by (received_at, request_id).
+
+    An aggregate rather than a window, so that a client retrying one key
+    without end is collapsed map-side instead of sorted in one task.
+    """
+    first = F.min_by(F.struct(*REQUEST_COLUMNS), F.struct("received_at", "request_id"))
+    return (requests.where(invalid_reason().isNull())
+            .groupBy("idempotency_key").agg(first.alias("_a"))
+            .select(*[F.col(f"_a.{c}").alias(c) for c in REQUEST_COLUMNS]))
 
 
 def intake(requests: DataFrame, stored_tasks: DataFrame | None = None) -> DataFrame:
@@ -72,8 +73,13 @@ def request_rejects(requests: DataFrame) -> DataFrame:
     """
     invalid = (requests.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
                .select("request_id", "idempotency_key", "reason"))
-    same = F.struct("station_id", "action", "bike_count") == F.col("_first")
-    losers = (_ranked_valid(requests).where(F.col("_rank") > 1)
+    accepted = accepted_requests(requests).select(
+        "idempotency_key", F.col("request_id").alias("_accepted_id"),
+        F.struct("station_id", "action", "bike_count").alias("_accepted"))
+    valid = requests.where(invalid_reason().isNull())
+    same = F.struct("station_id", "action", "bike_count") == F.col("_accepted")
+    losers = (valid.join(accepted, "idempotency_key")
+              .where(F.col("request_id") != F.col("_accepted_id"))
               .select("request_id", "idempotency_key",
                       F.when(same, F.lit("retry")).otherwise(F.lit("key_conflict")).alias("reason")))
     return invalid.unionByName(losers)
