@@ -8,6 +8,15 @@ from compare import assert_matches_sql
 from velodata.plans import demand, demand_sql, trips, trips_sql
 
 CASES = [
+    (trips.trip_archive_expand, trips_sql.TRIP_ARCHIVE_EXPAND_SQL, ["archive", "member"]),
+    (trips.trip_csv_scan, trips_sql.TRIP_CSV_SCAN_SQL, ["member", "line_no"]),
+    (trips.trip_validity_filter, trips_sql.TRIP_VALIDITY_FILTER_SQL, ["member", "line_no"]),
+    (trips.trip_dedupe, trips_sql.TRIP_DEDUPE_SQL, ["file_month", "ride_id"]),
+    (trips.trip_cross_file_duplicates, trips_sql.TRIP_CROSS_FILE_DUPLICATES_SQL, ["ride_id"]),
+    (demand.weather_hourly_unnest, demand_sql.WEATHER_HOURLY_UNNEST_SQL, ["fetch_id", "observed_at"]),
+    (demand.stg_weather, demand_sql.STG_WEATHER_SQL, ["observed_at"]),
+    (demand.hourly_departures, demand_sql.HOURLY_DEPARTURES_SQL, ["station_id", "hour"]),
+    (demand.hourly_arrivals, demand_sql.HOURLY_ARRIVALS_SQL, ["station_id", "hour"]),
     (trips.stg_trips, trips_sql.STG_TRIPS_SQL, ["ride_id"]),
     (trips.trip_month_spill, trips_sql.TRIP_MONTH_SPILL_SQL, ["file_month"]),
     (trips.trip_reject_quarantine, trips_sql.TRIP_REJECT_QUARANTINE_SQL, ["member", "line_no"]),
@@ -29,6 +38,6 @@ def test_matches_reference_sql(spark, data_dir, job, sql, key):
     assert_matches_sql(job(spark, data_dir), data_dir, sql, key)
 
 
-@pytest.mark.parametrize("job,sql,key", CASES[:6], ids=[c[0].__name__ for c in CASES[:6]])
+@pytest.mark.parametrize("job,sql,key", CASES[:15], ids=[c[0].__name__ for c in CASES[:15]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql, key):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql, key)

@@ -110,3 +110,21 @@ SELECT strftime(started_at, '%Y-%m') AS month, start_station_id, end_station_id,
 FROM stored WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL
 GROUP BY ALL
 """)
+
+WEATHER_HOURLY_UNNEST_SQL = with_parts({"hours": WEATHER_HOURS_SQL}, """
+SELECT fetch_id, observed_at, temperature_c, precipitation_mm FROM hours
+""")
+
+STG_WEATHER_SQL = with_parts({"w": WEATHER_UPSERT_SQL}, """
+SELECT observed_at, temperature_c, precipitation_mm FROM w
+""")
+
+HOURLY_DEPARTURES_SQL = with_parts({"stored": STORED_TRIPS_SQL}, """
+SELECT start_station_id AS station_id, date_trunc('hour', started_at) AS hour, count(*) AS departures
+FROM stored WHERE start_station_id IS NOT NULL GROUP BY ALL
+""")
+
+HOURLY_ARRIVALS_SQL = with_parts({"stored": STORED_TRIPS_SQL}, """
+SELECT end_station_id AS station_id, date_trunc('hour', ended_at) AS hour, count(*) AS arrivals
+FROM stored WHERE end_station_id IS NOT NULL GROUP BY ALL
+""")

@@ -69,3 +69,9 @@ SELECT outbox_id, count(*) AS deliveries, min(reported_at) AS first_reported_at,
        arg_min("offset", (reported_at, "offset")) AS first_offset
 FROM delivery_acks WHERE error IS NULL GROUP BY ALL
 """
+
+# After the relay has run: every mapped event is published, other types stay pending.
+STREAM_OUTBOX_RELAY_SQL = """
+SELECT id, event_type, published_at IS NULL AND event_type <> 'rebalance_task.created' AS pending
+FROM outbox_events
+"""

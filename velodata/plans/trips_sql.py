@@ -81,3 +81,37 @@ SELECT member, line_no, ride_id,
 FROM ranked
 WHERE reason IS NOT NULL OR rn > 1
 """)
+
+# The CSV members the ingest reads, with every line counted.
+TRIP_ARCHIVE_EXPAND_SQL = """
+SELECT archive, member, CAST(substr(archive, 1, 4) AS INTEGER) AS file_year,
+       CAST(substr(archive, 5, 2) AS INTEGER) AS file_month, count(*) AS lines
+FROM trip_csv_rows WHERE suffix(member, '.csv') GROUP BY ALL
+"""
+
+_LINE_COLUMNS = ("member, line_no, ride_id, rideable_type, started_at, ended_at, start_station_id, "
+                 "start_station_name, end_station_id, end_station_name, start_lat, start_lng, end_lat, end_lng, "
+                 "member_casual")
+
+# Every CSV line typed.
+TRIP_CSV_SCAN_SQL = with_parts({"typed": TYPED_TRIP_LINES_SQL}, f"""
+SELECT {_LINE_COLUMNS} FROM typed WHERE is_csv
+""")
+
+# Valid lines, repeats kept.
+TRIP_VALIDITY_FILTER_SQL = with_parts({"valid": VALID_TRIP_LINES_SQL}, f"""
+SELECT {_LINE_COLUMNS} FROM valid
+""")
+
+# One valid line per file month and ride id.
+TRIP_DEDUPE_SQL = with_parts({"batches": MONTHLY_BATCHES_SQL}, f"""
+SELECT printf('%04d-%02d', file_year, file_month) AS file_month, {_LINE_COLUMNS} FROM batches
+""")
+
+# Rides in two or more file months, and whether those copies differ.
+TRIP_CROSS_FILE_DUPLICATES_SQL = with_parts({"batches": MONTHLY_BATCHES_SQL}, """
+SELECT ride_id, list_sort(list(printf('%04d-%02d', file_year, file_month))) AS file_months,
+       count(DISTINCT (rideable_type, started_at, ended_at, start_station_id, start_station_name, end_station_id,
+                       end_station_name, start_lat, start_lng, end_lat, end_lng, member_casual)) > 1 AS copies_differ
+FROM batches GROUP BY ride_id HAVING count(*) >= 2
+""")
