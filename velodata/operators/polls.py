@@ -71,7 +71,10 @@ def change_log(latest: DataFrame, sequence: DataFrame) -> DataFrame:
 
 
 def first_pair_diff(latest: DataFrame, sequence: DataFrame) -> DataFrame:
-    """Per system, stations of its second good poll that are new or changed since the first."""
+    """Per system, stations of its second good poll that are new or changed since the first.
+
+    At most two polls per system are kept, so the poll lists broadcast safely.
+    """
     first_two = sequence.where(F.col("poll_seq") <= 2)
     return (change_log(latest.join(F.broadcast(first_two.select("poll_id")), "poll_id"), first_two)
             .join(F.broadcast(first_two.where(F.col("poll_seq") == 2).select("poll_id")), "poll_id"))

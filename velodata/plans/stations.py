@@ -52,6 +52,7 @@ def _first_two_fetches(spark: SparkSession, data_dir: str):
     fetches = recs.select("system_id", "fetch_id", "fetched_at").distinct()
     w = Window.partitionBy("system_id").orderBy("fetched_at", "fetch_id")
     ranked = fetches.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 2)
+    # At most two fetches per system: a list small enough to broadcast by construction.
     tagged = recs.join(F.broadcast(ranked.select("fetch_id", "_n")), "fetch_id")
     first = tagged.where(F.col("_n") == 1).select(
         *STATION_FIELDS, F.col("fetched_at").alias("valid_from"),

@@ -45,7 +45,7 @@ def changes_in_batch(payloads: DataFrame, systems: DataFrame | None, stations: D
     w_sys = Window.partitionBy("system_id").orderBy("poll_id")
     ordered = polls.withColumn("_prev_good", F.lag("poll_id").over(w_sys))
     if systems is not None:
-        ordered = (ordered.join(F.broadcast(systems), "system_id", "left")
+        ordered = (join_small(ordered, systems, "system_id", "left")
                    .withColumn("_prev_good", F.coalesce("_prev_good", "last_good_poll_id")).drop("last_good_poll_id"))
     latest = join_small(latest_per_poll(poll_records(payloads)), ordered.select("poll_id", "_prev_good"), "poll_id")
     w_st = Window.partitionBy("system_id", "station_id").orderBy("poll_id")
