@@ -30,6 +30,7 @@ CASES = [
     (demand.hour_of_week_demand_profile, demand_sql.HOUR_OF_WEEK_DEMAND_PROFILE_SQL,
      ["station_id", "weekday", "hour"]),
     (demand.trip_od_flows, demand_sql.TRIP_OD_FLOWS_SQL, ["month", "start_station_id", "end_station_id"]),
+    (demand.station_rider_mix_monthly, demand_sql.STATION_RIDER_MIX_MONTHLY_SQL, ["month", "station_id"]),
 ]
 
 

@@ -167,3 +167,18 @@ def destination_counts(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy(F.col("start_station_id").alias("station_id"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.approx_count_distinct("end_station_id", rsd).alias("destinations")))
+
+
+def rider_mix_monthly(trips: DataFrame) -> DataFrame:
+    """Per start month and start station: trips, member and casual trips, and the e-bike share.
+
+    Rider and bike types count by exact text, so legacy or mistyped values
+    fall in neither group but still count as trips.
+    """
+    month = F.date_format(F.col("started_at"), "yyyy-MM")
+    return (trips.where(F.col("start_station_id").isNotNull())
+            .groupBy(month.alias("month"), F.col("start_station_id").alias("station_id"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("member_casual") == "member").alias("member_trips"),
+                 F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
+                 (F.count_if(F.col("rideable_type") == "electric_bike") / F.count(F.lit(1))).alias("electric_share")))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from velodata.operators import demand as demand_ops
 from velodata.operators.weather import staged_weather
 from velodata.plans import common
-from velodata.sources.weather import weather_hours
 from velodata.session import prepare
 from velodata.sources.tables import read_table
+from velodata.sources.weather import weather_hours
 
 
 def weather_hourly_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,8 @@ def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_destination_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct destinations per start station."""
     return demand_ops.destination_counts(common.stored_trips(spark, data_dir))
+
+
+def station_rider_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, casual riders and e-bike share of the trips starting at each station, per month."""
+    return demand_ops.rider_mix_monthly(common.stored_trips(spark, data_dir))

@@ -128,3 +128,11 @@ HOURLY_ARRIVALS_SQL = with_parts({"stored": STORED_TRIPS_SQL}, """
 SELECT end_station_id AS station_id, date_trunc('hour', ended_at) AS hour, count(*) AS arrivals
 FROM stored WHERE end_station_id IS NOT NULL GROUP BY ALL
 """)
+
+STATION_RIDER_MIX_MONTHLY_SQL = with_parts({"stored": STORED_TRIPS_SQL}, """
+SELECT strftime(started_at, '%Y-%m') AS month, start_station_id AS station_id, count(*) AS trips,
+       count(*) FILTER (WHERE member_casual = 'member') AS member_trips,
+       count(*) FILTER (WHERE member_casual = 'casual') AS casual_trips,
+       count(*) FILTER (WHERE rideable_type = 'electric_bike') / count(*) AS electric_share
+FROM stored WHERE start_station_id IS NOT NULL GROUP BY ALL
+""")
