@@ -75,7 +75,8 @@ def reject_reasons(typed_all: DataFrame) -> DataFrame:
     """Every line the per-month cleaning does not keep, with the first reason it fails.
 
     ``typed_all`` holds all lines, with ``is_csv`` telling CSV members apart.
-    Losers of the per-month deduplication get 'duplicate_ride_id'.
+    Losers of the per-month deduplication get 'duplicate_ride_id'. The file
+    year and month are kept so the quarantine can sit beside its lake month.
     """
     reason = (F.when(~F.col("is_csv"), "not_csv_member")
               .when(F.col("ride_id").isNull(), "missing_ride_id")
@@ -89,7 +90,8 @@ def reject_reasons(typed_all: DataFrame) -> DataFrame:
     w = Window.partitionBy("file_year", "file_month", "ride_id").orderBy(*_within_month_order())
     losers = (tagged.where(F.col("reason").isNull()).withColumn("_rank", F.row_number().over(w))
               .where(F.col("_rank") > 1).withColumn("reason", F.lit("duplicate_ride_id")))
-    return invalid.unionByName(losers.drop("_rank")).select("member", "line_no", "ride_id", "reason")
+    return invalid.unionByName(losers.drop("_rank")).select(
+        "file_year", "file_month", "member", "line_no", "ride_id", "reason")
 
 
 def month_spill(deduped: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from velodata.functions.columns import file_month_number, file_year
 from velodata.operators import quality as q
 from velodata.operators import trips as trip_ops
 from velodata.operators.demand import demand_mart, hourly_flow
@@ -28,6 +29,7 @@ from velodata.session import prepare, work_area
 from velodata.sinks import lake, versions
 from velodata.sources.station_feed import parsed_fetches, station_records
 from velodata.sources.tables import read_table
+from velodata.sources.trip_lines import typed_trip_lines
 from velodata.sources.weather import weather_hours
 
 FILE_MONTHS = [(2024, 1), (2024, 2), (2024, 3)]
@@ -79,12 +81,17 @@ def upsert_month_weather(spark: SparkSession, responses: DataFrame, table: str,
 
 def monthly_ingest_run(spark: SparkSession, data_dir: str, store: str, year: int, month: int,
                        weather: bool = True) -> IngestReport:
-    """Expand, clean, land the lake month, replace trips by ride id and upsert the month's weather."""
+    """Expand, clean, land the lake month and its quarantine, replace trips by ride id and upsert
+    the month's weather."""
     prepare(spark)
-    typed = common.typed_lines(spark, data_dir)
+    lines = read_table(spark, data_dir, "trip_csv_rows").where(
+        (file_year(F.col("archive")) == year) & (file_month_number(F.col("archive")) == month))
+    typed = typed_trip_lines(lines, csv_only=False)
     written = Observation()
-    batch = month_batch(typed, year, month).observe(written, F.count(F.lit(1)).alias("cleaned"))
+    batch = month_batch(typed.where(F.col("is_csv")), year, month).observe(
+        written, F.count(F.lit(1)).alias("cleaned"))
     lake.overwrite_month(batch, f"{store}/lake", year, month)
+    lake.overwrite_quarantine_month(trip_ops.reject_reasons(typed), f"{store}/quarantine", year, month)
     landed = lake.read_month(spark, f"{store}/lake", year, month)
     report = IngestReport(year, month, {"cleaned": int(written.get["cleaned"])})
     report.counts.update(load_trips(spark, landed, f"{store}/trips"))

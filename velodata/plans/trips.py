@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from velodata.operators import trips as trip_ops
 from velodata.plans import common
 from velodata.schema import TRIP_COLUMNS
-from velodata.session import prepare
+from velodata.session import prepare, work_area
+from velodata.sinks import lake
 from velodata.sources.tables import read_table
 from velodata.sources.trip_lines import archive_members, typed_trip_lines
 
@@ -60,7 +61,13 @@ def trip_cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip line the ingest does not load, with the first reason it fails."""
+    """Every trip line the ingest does not load, with the first reason it fails.
+
+    The quarantine is written beside the lake, one partition per file month,
+    and read back.
+    """
     prepare(spark)
     lines = typed_trip_lines(read_table(spark, data_dir, "trip_csv_rows"), csv_only=False)
-    return trip_ops.reject_reasons(lines)
+    root = f"{work_area(spark, 'lake')}/quarantine"
+    lake.write_quarantine(trip_ops.reject_reasons(lines), root)
+    return spark.read.parquet(root).select("member", "line_no", "ride_id", "reason")

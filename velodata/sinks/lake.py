@@ -35,3 +35,15 @@ def read_month(spark: SparkSession, lake: str, year: int, month: int) -> DataFra
     """One month of the lake in stored-table order; the filter prunes every other partition."""
     lake_df = spark.read.parquet(lake)
     return lake_df.where((F.col("year") == year) & (F.col("month") == month)).select(*TRIP_COLUMNS)
+
+
+def write_quarantine(rejects: DataFrame, root: str) -> None:
+    """Write rejected lines beside the lake, partitioned by the same file months."""
+    (rejects.withColumnRenamed("file_year", "year").withColumnRenamed("file_month", "month")
+     .write.mode("overwrite").partitionBy("year", "month").parquet(root))
+
+
+def overwrite_quarantine_month(rejects: DataFrame, root: str, year: int, month: int) -> None:
+    """Replace one file month of the quarantine, like the lake month it belongs to."""
+    (rejects.drop("file_year", "file_month")
+     .write.mode("overwrite").parquet(month_path(root, year, month)))
