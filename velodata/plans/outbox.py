@@ -23,14 +23,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if files.exists(spark, path) else None
 
 
-def run_intake(spark: SparkSession, requests: DataFrame, tasks_path: str, outbox_path: str) -> None:
+def run_intake(spark: SparkSession, requests: DataFrame, tasks_path: str, outbox_path: str,
+               rejects_path: str | None = None) -> None:
     """Accept new tasks into the task table, then add their created events to the outbox.
 
     Both steps read what is stored, so running again after a crash between
-    the two writes adds the missing events and no task twice.
+    the two writes adds the missing events and no task twice. Requests that
+    create no task are written to ``rejects_path`` with the reason.
     """
     stored = _read_or_none(spark, tasks_path)
     tasks.intake(requests, stored).write.mode("append").parquet(tasks_path)
+    if rejects_path is not None:
+        tasks.request_rejects(requests).write.mode("overwrite").parquet(rejects_path)
     all_tasks = spark.read.parquet(tasks_path)
     events = tasks.created_events(all_tasks, _read_or_none(spark, outbox_path))
     events.write.mode("append").parquet(outbox_path)
@@ -41,7 +45,7 @@ def rebalance_task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _table(spark, data_dir, "task_requests")
     area = work_area(spark, "tasks")
     for _ in range(2):
-        run_intake(spark, requests, f"{area}/tasks", f"{area}/outbox")
+        run_intake(spark, requests, f"{area}/tasks", f"{area}/outbox", f"{area}/rejects")
     return spark.read.parquet(f"{area}/tasks").select(*tasks.TASK_COLUMNS)
 
 
