@@ -35,7 +35,7 @@ def route(events: DataFrame) -> DataFrame:
     """
     envelope = F.struct(
         F.col("id").alias("outbox_id"), "event_type", "aggregate_type", "aggregate_id",
-        F.parse_json(F.col("payload")).alias("payload"), iso_utc_text(F.col("created_at")).alias("created_at"))
+        F.try_parse_json(F.col("payload")).alias("payload"), iso_utc_text(F.col("created_at")).alias("created_at"))
     routed = events.withColumn("topic", topic_of(F.col("event_type"))).where(F.col("topic").isNotNull())
     return routed.select(F.col("id").alias("outbox_id"), "topic", F.col("id").cast("string").alias("key"),
                          F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"))
