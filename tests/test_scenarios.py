@@ -186,3 +186,19 @@ def test_zip_archives_read_like_the_landed_lines(spark, tmp_path):
     assert (first.file_year, first.file_month, first.line_no) == (2024, 2, 2)
     assert first.start_station_name == "Main St, North" and first.start_station_id == "6364.07"
     assert first.end_lat == 40.2 and typed["AAA2"].started_at is None and typed["AAA2"].end_station_id is None
+
+
+def test_trip_zone_shifts_the_weather_hours(spark):
+    from velodata.operators.demand import weather_by_hour
+
+    weather = spark.createDataFrame([(datetime(2024, 1, 1, 15, 0), 1.5, 0.0)],
+                                    "observed_at timestamp, temperature_c double, precipitation_mm double")
+    utc = weather_by_hour(weather).first().hour
+    local = weather_by_hour(weather, "America/New_York").first().hour
+    assert (utc, local) == (datetime(2024, 1, 1, 15, 0), datetime(2024, 1, 1, 10, 0))
+
+
+def test_another_time_format_can_accept_missing_fractions(spark):
+    df = spark.createDataFrame([("2024-01-01 10:00:00",), ("2024-01-01 10:00:00.250",)], "t string")
+    got = [r[0] for r in df.select(strict_trip_time(F.col("t"), "yyyy-MM-dd HH:mm:ss[.SSS]")).collect()]
+    assert got == [datetime(2024, 1, 1, 10, 0), datetime(2024, 1, 1, 10, 0, 0, 250000)]

@@ -27,14 +27,16 @@ def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select(*kept, F.inline(F.array(packed)))
 
 
-def strict_trip_time(text: Column) -> Column:
+def strict_trip_time(text: Column, fmt: str = TRIP_TIME_FORMAT) -> Column:
     """Parse a zone-less trip time strictly; any other text gives NULL.
 
     The value is read as UTC wall-clock and kept zone-less, so the session
-    must run in UTC (see ``velodata.session.prepare``).
+    must run in UTC (see ``velodata.session.prepare``). For the standard
+    format the text must also have exactly three fraction digits; another
+    ``fmt`` (say, with an optional fraction) is left to the parser alone.
     """
-    parsed = F.try_to_timestamp(text, F.lit(TRIP_TIME_FORMAT))
-    return F.when(text.rlike(_TRIP_TIME_SHAPE), parsed.cast("timestamp_ntz"))
+    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    return F.when(text.rlike(_TRIP_TIME_SHAPE), parsed) if fmt == TRIP_TIME_FORMAT else parsed
 
 
 def hour_ntz(ts: Column) -> Column:

@@ -48,19 +48,26 @@ def hourly_flow(trips: DataFrame) -> DataFrame:
                  F.sum("arr").cast("bigint").alias("arrivals")))
 
 
-def weather_by_hour(weather: DataFrame) -> DataFrame:
-    """Weather keyed by the zone-less UTC hour that trip hours use."""
-    return weather.select(as_utc_wall_clock(F.col("observed_at")).alias("hour"),
-                          "temperature_c", "precipitation_mm")
+def weather_by_hour(weather: DataFrame, trip_tz: str = "UTC") -> DataFrame:
+    """Weather keyed by the zone-less hour that trip hours use.
+
+    Trip files carry zone-less times; ``trip_tz`` names the zone they are in
+    (UTC unless the operator's files say otherwise), and weather hours, which
+    are UTC instants, are shifted to that zone's wall clock.
+    """
+    hour = as_utc_wall_clock(F.col("observed_at"))
+    if trip_tz != "UTC":
+        hour = F.from_utc_timestamp(F.col("observed_at"), trip_tz).cast("timestamp_ntz")
+    return weather.select(hour.alias("hour"), "temperature_c", "precipitation_mm")
 
 
-def demand_mart(flow: DataFrame, weather: DataFrame) -> DataFrame:
+def demand_mart(flow: DataFrame, weather: DataFrame, trip_tz: str = "UTC") -> DataFrame:
     """The demand mart: the flow, ``net_flow = arrivals - departures`` and the hour's weather.
 
     Weather holds one row per hour of the covered period, so it is broadcast
     once its row count is checked; hours without weather get NULL measures.
     """
-    mart = join_small(flow, weather_by_hour(weather), "hour", "left")
+    mart = join_small(flow, weather_by_hour(weather, trip_tz), "hour", "left")
     return mart.select("station_id", "hour", "departures", "arrivals",
                        (F.col("arrivals") - F.col("departures")).alias("net_flow"),
                        "temperature_c", "precipitation_mm")
