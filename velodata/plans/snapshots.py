@@ -17,6 +17,7 @@ ARCHIVE_END = "2024-03-28 19:00:00"
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status messages with a value, parsed, with the record kept as a variant."""
     prepare(spark)
     return msg.decode_messages(read_table(spark, data_dir, "status_messages"))
 

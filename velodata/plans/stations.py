@@ -21,6 +21,7 @@ AS_OF_INSTANT = "2024-02-15 00:00:00"
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable station records of every good station information fetch."""
     prepare(spark)
     return station_feed.station_records(read_table(spark, data_dir, "station_feed_payloads"))
 
