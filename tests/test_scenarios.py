@@ -202,3 +202,56 @@ def test_another_time_format_can_accept_missing_fractions(spark):
     df = spark.createDataFrame([("2024-01-01 10:00:00",), ("2024-01-01 10:00:00.250",)], "t string")
     got = [r[0] for r in df.select(strict_trip_time(F.col("t"), "yyyy-MM-dd HH:mm:ss[.SSS]")).collect()]
     assert got == [datetime(2024, 1, 1, 10, 0), datetime(2024, 1, 1, 10, 0, 0, 250000)]
+
+
+FEED = "fetch_id bigint, system_id string, fetched_at timestamp, http_status int, payload string"
+
+
+def _feed(fetch_id, day, stations, status=200, raw=None):
+    payload = raw if raw is not None else json.dumps({"data": {"stations": stations}})
+    return (fetch_id, "sys", T0 + timedelta(days=day), status, payload)
+
+
+def test_station_feed_records_and_history(spark):
+    from velodata.sources.station_feed import feed_rejects, station_records
+
+    a = {"station_id": "u1", "name": "Main St", "short_name": "1.1", "lat": 1.0, "lon": 2.0, "capacity": 10,
+         "region_id": "7", "rental_uris": {"ios": "x"}}
+    rows = [
+        _feed(1, 0, [a, {"station_id": "u2", "name": "Pier", "short_name": ""},
+                     {"station_id": "u3"}, {"name": "No id"}]),
+        _feed(2, 7, [], status=503, raw=""),
+        _feed(3, 14, [{**a, "capacity": 12}, {**a, "capacity": 14}, {"station_id": "u2", "name": "Pier"}]),
+        _feed(4, 21, [{**a, "name": "main st"}], raw=None),
+        _feed(5, 28, [], raw='{"data": {"stations": [{"station_id": "u1"'),
+    ]
+    payloads = spark.createDataFrame(rows, FEED)
+    recs = {(r.fetch_id, r.station_id): r for r in station_records(payloads).collect()}
+    assert set(recs) == {(1, "u1"), (1, "u2"), (3, "u2"), (4, "u1")}
+    assert recs[(1, "u2")].short_name is None and recs[(1, "u1")].capacity == 10
+    history = sorted((r.station_id, r.name, r.valid_from, r.valid_to)
+                     for r in stn.history_from_fetches(station_records(payloads)).collect())
+    assert history == [("u1", "Main St", T0, T0 + timedelta(days=21)),
+                       ("u1", "main st", T0 + timedelta(days=21), None),
+                       ("u2", "Pier", T0, None)]
+    reasons = sorted((r.fetch_id, r.station_id or "", r.reason) for r in feed_rejects(payloads).collect())
+    assert reasons == [(1, "", "missing_station_id"), (1, "u3", "missing_name"), (2, "", "bad_fetch"),
+                       (3, "u1", "repeated_station_id"), (5, "", "bad_fetch")]
+
+
+def test_ingest_rate_counts_replays_per_arrival_minute(spark, tmp_path):
+    from velodata.streaming import ingest_rate
+    from velodata.streaming.sources import MESSAGE_SCHEMA, file_stream
+
+    rec = json.dumps({"station_id": "s1", "last_reported": 1711641600})
+    minute = datetime(2024, 3, 28, 16, 0)
+    batches = [[("t", 0, 1, "s1", rec, minute), ("t", 0, 2, "s1", rec, minute + timedelta(seconds=30))],
+               [("t", 0, 3, "s1", rec, minute + timedelta(seconds=50)), ("t", 0, 4, "s1", "{bad", minute),
+                ("t", 0, 5, "s1", rec, minute + timedelta(minutes=1, seconds=5))]]
+    landing, out = str(tmp_path / "in"), str(tmp_path / "rates")
+    for rows in batches:
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        ingest_rate.start_ingest_rate(file_stream(spark, landing, MESSAGE_SCHEMA, 1), out, str(tmp_path / "ck"),
+                                      trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r.window_start, r.rows_written) for r in ingest_rate.read_rates(spark, out).collect())
+    assert got == [(minute, 3), (minute + timedelta(minutes=1), 1)]
