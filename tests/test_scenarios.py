@@ -255,3 +255,12 @@ def test_ingest_rate_counts_replays_per_arrival_minute(spark, tmp_path):
                                       trigger={"availableNow": True}).awaitTermination()
     got = sorted((r.window_start, r.rows_written) for r in ingest_rate.read_rates(spark, out).collect())
     assert got == [(minute, 3), (minute + timedelta(minutes=1), 1)]
+
+
+def test_empty_minutes_carry_across_midnight(spark):
+    rows = [("s1", datetime(2024, 3, 27, 23, 50), 0), ("s1", datetime(2024, 3, 28, 0, 20), 3),
+            ("s1", datetime(2024, 3, 28, 0, 30), 0), ("s2", datetime(2024, 3, 28, 0, 0), 0)]
+    snaps = spark.createDataFrame(rows, "station_id string, observed_at timestamp, num_bikes_available int")
+    got = {r.station_id: (r.empty_minutes, r.observed_minutes)
+           for r in snap_ops.empty_minutes(snaps, "2024-03-28 01:00:00").collect()}
+    assert got == {"s1": (30.0 + 30.0, 70.0), "s2": (60.0, 60.0)}

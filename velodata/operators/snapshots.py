@@ -61,17 +61,24 @@ def empty_minutes(snapshots: DataFrame, end: str) -> DataFrame:
     """Minutes each station spent with no bikes, reading snapshots as a step function.
 
     Each value holds until the station's next snapshot, the last one until
-    ``end`` (nothing when it is later). One sorted pass per station; a
-    station's snapshots are bounded by its reporting rate.
+    ``end`` (nothing when it is later). The ordered pass runs per station and
+    UTC day, so even a station holding a large share of all snapshots is
+    split into one task per day; each day's last snapshot takes the first
+    time of the station's next day, from a table with one row per station-day.
     """
     end_ts = F.lit(end).cast("timestamp")
-    w = Window.partitionBy("station_id").orderBy("observed_at")
-    nxt = F.lead("observed_at").over(w)
-    until = F.coalesce(nxt, F.greatest(end_ts, F.col("observed_at")))
-    spans = snapshots.select(
-        "station_id", "num_bikes_available",
-        (F.timestamp_diff("MICROSECOND", F.col("observed_at"), until) / 60_000_000.0).alias("minutes"))
-    return (spans.groupBy("station_id")
+    day = F.to_date(F.col("observed_at"))
+    rows = snapshots.select("station_id", "observed_at", "num_bikes_available", day.alias("_day"))
+    firsts = rows.groupBy("station_id", "_day").agg(F.min("observed_at").alias("_first"))
+    by_day = Window.partitionBy("station_id").orderBy("_day")
+    next_day = firsts.select("station_id", "_day", F.lead("_first").over(by_day).alias("_next_day_first"))
+    within = Window.partitionBy("station_id", "_day").orderBy("observed_at")
+    spans = (join_small(rows, next_day, ["station_id", "_day"], "left")
+             .withColumn("_until", F.coalesce(F.lead("observed_at").over(within), F.col("_next_day_first"),
+                                               F.greatest(end_ts, F.col("observed_at")))))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("_until")) / 60_000_000.0
+    return (spans.select("station_id", "num_bikes_available", minutes.alias("minutes"))
+            .groupBy("station_id")
             .agg(F.sum(F.when(F.col("num_bikes_available") == 0, F.col("minutes")).otherwise(0.0))
                  .alias("empty_minutes"),
                  F.sum("minutes").alias("observed_minutes")))
