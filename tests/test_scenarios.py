@@ -264,3 +264,17 @@ def test_empty_minutes_carry_across_midnight(spark):
     got = {r.station_id: (r.empty_minutes, r.observed_minutes)
            for r in snap_ops.empty_minutes(snaps, "2024-03-28 01:00:00").collect()}
     assert got == {"s1": (30.0 + 30.0, 70.0), "s2": (60.0, 60.0)}
+
+
+def test_empty_labels_and_trend_see_across_bucket_edges(spark):
+    from velodata.operators import forecast as fc
+
+    edge = datetime(2024, 3, 28, 6, 0)
+    rows = [("s1", edge - timedelta(minutes=20), 5), ("s1", edge - timedelta(minutes=5), 4),
+            ("s1", edge + timedelta(minutes=5), 0), ("s1", edge + timedelta(minutes=30), 2)]
+    snaps = spark.createDataFrame(rows, "station_id string, observed_at timestamp, num_bikes_available int")
+    labels = {r.observed_at: r.label for r in fc.empty_labels(snaps).collect()}
+    assert [labels[r[1]] for r in rows] == [1, 1, 0, 0]
+    trends = {r.observed_at: r.trend for r in fc.empty_features(snaps).collect()}
+    assert trends[edge + timedelta(minutes=5)] == -1 and trends[edge - timedelta(minutes=20)] == 0
+    assert trends[edge + timedelta(minutes=30)] == 1

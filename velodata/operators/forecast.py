@@ -99,23 +99,48 @@ def mean_absolute_error(predicted: DataFrame, mart: DataFrame) -> DataFrame:
             .agg(F.avg(F.abs(F.col("predicted_departures") - F.coalesce("departures", F.lit(0)))).alias("mae")))
 
 
+# Time buckets of the per-station windows; rows near a bucket edge are copied into the neighbour.
+BUCKET_S = 6 * 3600
+
+
+def _with_halo(snapshots: DataFrame, reach_s: int) -> DataFrame:
+    """Each snapshot in its station's 6-hour bucket, plus copies in the neighbouring buckets
+    when it lies within ``reach_s`` of their edge (``_own`` is false for the copies).
+
+    A window over (station, bucket) then sees everything within ``reach_s`` of its
+    own rows, so a station with a large share of all snapshots is split into one
+    task per bucket instead of one task in all.
+    """
+    t = F.unix_seconds(F.col("observed_at"))
+    bucket = F.floor(t / BUCKET_S)
+    base = snapshots.withColumn("_bucket", bucket)
+    own = base.withColumn("_own", F.lit(True))
+    into_prev = (base.where(t - F.col("_bucket") * BUCKET_S <= reach_s)
+                 .withColumn("_bucket", F.col("_bucket") - 1).withColumn("_own", F.lit(False)))
+    into_next = (base.where((F.col("_bucket") + 1) * BUCKET_S - t <= reach_s)
+                 .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False)))
+    return own.unionByName(into_prev).unionByName(into_next)
+
+
 def empty_labels(snapshots: DataFrame, horizon_s: int = 1800) -> DataFrame:
     """Each snapshot labelled 1 when the station shows 0 bikes in (t, t + horizon]."""
     t = F.unix_seconds(F.col("observed_at"))
-    ahead = Window.partitionBy("station_id").orderBy(t).rangeBetween(1, horizon_s)
-    return snapshots.withColumn(
-        "label", F.coalesce((F.min("num_bikes_available").over(ahead) == 0).cast("int"), F.lit(0)))
+    ahead = Window.partitionBy("station_id", "_bucket").orderBy(t).rangeBetween(1, horizon_s)
+    label = F.coalesce((F.min("num_bikes_available").over(ahead) == 0).cast("int"), F.lit(0))
+    return (_with_halo(snapshots, horizon_s).withColumn("label", label)
+            .where(F.col("_own")).drop("_bucket", "_own"))
 
 
 def empty_features(snapshots: DataFrame, lookback_s: int = 1800) -> DataFrame:
     """Features known at each snapshot: bikes now, and the change over the last half hour."""
     t = F.unix_seconds(F.col("observed_at"))
-    back = Window.partitionBy("station_id").orderBy(t).rangeBetween(-lookback_s, 0)
+    back = Window.partitionBy("station_id", "_bucket").orderBy(t).rangeBetween(-lookback_s, 0)
     first_in_window = F.min_by("num_bikes_available", t).over(back)
     bikes = F.col("num_bikes_available")
     bikes_bucket = F.when(bikes <= 10, bikes).when(bikes <= 15, F.lit(13)).otherwise(F.lit(20))
     trend = F.signum(bikes - first_in_window).cast("int")
-    return snapshots.withColumn("bikes_bucket", bikes_bucket).withColumn("trend", trend)
+    return (_with_halo(snapshots, lookback_s).withColumn("bikes_bucket", bikes_bucket).withColumn("trend", trend)
+            .where(F.col("_own")).drop("_bucket", "_own"))
 
 
 def fit_empty_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
