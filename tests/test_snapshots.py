@@ -18,6 +18,7 @@ CASES = [
     (snap.snapshot_retention_prune, sql.SNAPSHOT_RETENTION_PRUNE_SQL, ["station_id", "last_reported"]),
     (snap.station_status_hourly_rollup, sql.STATION_STATUS_HOURLY_ROLLUP_SQL, ["station_id", "hour"]),
     (snap.station_empty_minutes, sql.STATION_EMPTY_MINUTES_SQL, ["station_id"]),
+    (snap.station_full_minutes, sql.STATION_FULL_MINUTES_SQL, ["station_id"]),
     (snap.minutes_to_empty, sql.MINUTES_TO_EMPTY_SQL, ["station_id"]),
     (snap.stream_ingest_rate_batch, sql.STREAM_INGEST_RATE_SQL, ["window_start"]),
 ]

@@ -57,9 +57,13 @@ def hourly_rollup(snapshots: DataFrame) -> DataFrame:
                  F.count_if(bikes == 0).alias("empty_snapshots")))
 
 
-def empty_minutes(snapshots: DataFrame, end: str) -> DataFrame:
+def empty_minutes(snapshots: DataFrame, end: str, column: str = "num_bikes_available",
+                  name: str = "empty_minutes") -> DataFrame:
     """Minutes each station spent with no bikes, reading snapshots as a step function.
 
+    ``column`` names the count whose zero is measured (docks give the minutes
+    a station was full) and ``name`` the output column.
+
     Each value holds until the station's next snapshot, the last one until
     ``end`` (nothing when it is later). The ordered pass runs per station and
     UTC day, so even a station holding a large share of all snapshots is
@@ -68,7 +72,7 @@ def empty_minutes(snapshots: DataFrame, end: str) -> DataFrame:
     """
     end_ts = F.lit(end).cast("timestamp")
     day = F.to_date(F.col("observed_at"))
-    rows = snapshots.select("station_id", "observed_at", "num_bikes_available", day.alias("_day"))
+    rows = snapshots.select("station_id", "observed_at", F.col(column).alias("_count"), day.alias("_day"))
     firsts = rows.groupBy("station_id", "_day").agg(F.min("observed_at").alias("_first"))
     by_day = Window.partitionBy("station_id").orderBy("_day")
     next_day = firsts.select("station_id", "_day", F.lead("_first").over(by_day).alias("_next_day_first"))
@@ -77,10 +81,9 @@ def empty_minutes(snapshots: DataFrame, end: str) -> DataFrame:
              .withColumn("_until", F.coalesce(F.lead("observed_at").over(within), F.col("_next_day_first"),
                                                F.greatest(end_ts, F.col("observed_at")))))
     minutes = F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("_until")) / 60_000_000.0
-    return (spans.select("station_id", "num_bikes_available", minutes.alias("minutes"))
+    return (spans.select("station_id", "_count", minutes.alias("minutes"))
             .groupBy("station_id")
-            .agg(F.sum(F.when(F.col("num_bikes_available") == 0, F.col("minutes")).otherwise(0.0))
-                 .alias("empty_minutes"),
+            .agg(F.sum(F.when(F.col("_count") == 0, F.col("minutes")).otherwise(0.0)).alias(name),
                  F.sum("minutes").alias("observed_minutes")))
 
 

@@ -104,6 +104,11 @@ def station_empty_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap_ops.empty_minutes(snapshots(spark, data_dir), ARCHIVE_END)
 
 
+def station_full_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes each station had no docks free, up to the end of the archive."""
+    return snap_ops.empty_minutes(snapshots(spark, data_dir), ARCHIVE_END, "num_docks_available", "full_minutes")
+
+
 def status_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delivery lag percentiles per station."""
     return snap_ops.report_lag_quantiles(usable_records(spark, data_dir))

@@ -126,3 +126,17 @@ STREAM_INGEST_RATE_SQL = with_parts({"n": STATUS_NORMALIZE_SQL}, """
 SELECT time_bucket(INTERVAL 1 MINUTE, arrived_at) AS window_start, count(*) AS rows_written
 FROM n GROUP BY ALL
 """)
+
+STATION_FULL_MINUTES_SQL = with_parts({
+    "s": SNAPSHOTS_SQL,
+    "spans": """
+        SELECT station_id, num_docks_available,
+               epoch_us(coalesce(lead(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at),
+                                 greatest(TIMESTAMPTZ '2024-03-28 19:00:00+00', observed_at))
+                        - observed_at) / 60000000.0 AS minutes
+        FROM s""",
+}, """
+SELECT station_id, sum(CASE WHEN num_docks_available = 0 THEN minutes ELSE 0 END) AS full_minutes,
+       sum(minutes) AS observed_minutes
+FROM spans GROUP BY ALL
+""")
