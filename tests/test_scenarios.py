@@ -278,3 +278,19 @@ def test_empty_labels_and_trend_see_across_bucket_edges(spark):
     trends = {r.observed_at: r.trend for r in fc.empty_features(snaps).collect()}
     assert trends[edge + timedelta(minutes=5)] == -1 and trends[edge - timedelta(minutes=20)] == 0
     assert trends[edge + timedelta(minutes=30)] == 1
+
+
+def test_extracted_csv_files_read_by_position(spark, tmp_path):
+    from velodata.sources.trip_lines import read_trip_csv
+
+    # A made-up trip file: a header, a quoted name with a comma, a time without milliseconds.
+    (tmp_path / "202403-bs-aa-tripdata_1.csv").write_text(
+        "ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
+        "end_station_id,start_lat,start_lng,end_lat,end_lng,member_casual\n"
+        'B1,classic_bike,2024-03-01 08:00:00.000,2024-03-01 08:12:00.000,"Pier, South",0100.10,Main,6364.07,'
+        "40.5,-74.0,40.6,-74.1,member\n"
+        "B2,electric_bike,2024-03-01 09:00:00,2024-03-01 09:02:00.000,,,,,40.5,-74.0,,,casual\n")
+    rows = {r.ride_id: r for r in read_trip_csv(spark, [str(tmp_path)]).collect()}
+    assert rows["B1"].start_station_name == "Pier, South" and rows["B1"].start_station_id == "0100.10"
+    assert rows["B1"].started_at == datetime(2024, 3, 1, 8, 0) and rows["B1"].end_lng == -74.1
+    assert rows["B2"].started_at is None and rows["B2"].end_station_id is None
