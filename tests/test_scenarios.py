@@ -294,3 +294,46 @@ def test_extracted_csv_files_read_by_position(spark, tmp_path):
     assert rows["B1"].start_station_name == "Pier, South" and rows["B1"].start_station_id == "0100.10"
     assert rows["B1"].started_at == datetime(2024, 3, 1, 8, 0) and rows["B1"].end_lng == -74.1
     assert rows["B2"].started_at is None and rows["B2"].end_station_id is None
+
+
+def test_weather_upsert_in_steps_equals_all_at_once(spark):
+    from velodata.operators.weather import upsert_weather
+
+    hours = spark.createDataFrame(
+        [(1, datetime(2024, 2, 4), 0, datetime(2024, 2, 1, 0), 1.0, 0.0),
+         (1, datetime(2024, 2, 4), 1, datetime(2024, 2, 1, 1), 2.0, 0.1),
+         (2, datetime(2024, 3, 4), 0, datetime(2024, 2, 1, 1), None, 0.3),
+         (2, datetime(2024, 3, 4), 1, datetime(2024, 2, 1, 2), 4.0, None)],
+        "fetch_id bigint, fetched_at timestamp, pos int, observed_at timestamp, temperature_c double, "
+        "precipitation_mm double")
+    at_once = sorted(upsert_weather(hours).collect())
+    first = spark.createDataFrame(upsert_weather(hours.where("fetch_id = 1")).collect(),
+                                  "observed_at timestamp, temperature_c double, precipitation_mm double, "
+                                  "loaded_at timestamp")
+    stepped = upsert_weather(hours.where("fetch_id = 2"), first)
+    assert sorted(stepped.collect()) == at_once
+    again = spark.createDataFrame(stepped.collect(), first.schema)
+    assert sorted(upsert_weather(hours.where("fetch_id = 2"), again).collect()) == at_once
+    by_hour = {r.observed_at: r for r in at_once}
+    assert by_hour[datetime(2024, 2, 1, 1)].temperature_c is None
+    assert by_hour[datetime(2024, 2, 1, 1)].loaded_at == datetime(2024, 2, 4)
+
+
+def test_materialized_mart_files_hold_disjoint_station_ranges(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from velodata.plans.ingest import materialize_mart
+
+    mart = spark.createDataFrame([(f"s{i % 40:02d}", datetime(2024, 1, 1, i % 24), 1, 1, 0, None, None)
+                                  for i in range(400)],
+                                 "station_id string, hour timestamp_ntz, departures bigint, arrivals bigint, "
+                                 "net_flow bigint, temperature_c double, precipitation_mm double")
+    materialize_mart(mart, str(tmp_path / "mart"), partitions=4)
+    ranges = []
+    for f in sorted((tmp_path / "mart").glob("*.parquet")):
+        ids = pq.read_table(f, columns=["station_id"]).column("station_id").to_pylist()
+        if ids:
+            assert ids == sorted(ids)
+            ranges.append((ids[0], ids[-1]))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
