@@ -1,0 +1 @@
+"""Column expressions, size-checked joins and global ordering shared by the operators."""
