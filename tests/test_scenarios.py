@@ -337,3 +337,15 @@ def test_materialized_mart_files_hold_disjoint_station_ranges(spark, tmp_path):
             ranges.append((ids[0], ids[-1]))
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_small_side_is_broadcast_only_under_its_bound(spark):
+    from velodata.functions.joins import join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    under = join_small(big, small, "k", max_rows=100)
+    over = join_small(big, small, "k", max_rows=5)
+    assert under.count() == over.count() == 10
+    assert "BroadcastHashJoin" in under._jdf.queryExecution().executedPlan().toString()
+    assert "broadcast" not in str(over._jdf.queryExecution().logical()).lower()
