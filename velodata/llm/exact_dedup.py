@@ -28,6 +28,8 @@ _ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Stores close after each batch, so that partitions hold no files or memory between batches.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     f"{_ROCKSDB}.boundedMemoryUsage": "true",
     f"{_ROCKSDB}.maxMemoryUsageMB": "256",
     f"{_ROCKSDB}.writeBufferSizeMB": "4",
