@@ -256,6 +256,68 @@ def test_ingest_rate_counts_replays_per_arrival_minute(spark, tmp_path):
     got = sorted((r.window_start, r.rows_written) for r in ingest_rate.read_rates(spark, out).collect())
     assert got == [(minute, 3), (minute + timedelta(minutes=1), 1)]
 
+    late = [("t", 1, 1, "s1", rec, minute - timedelta(hours=3))]
+    spark.createDataFrame(late, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    ingest_rate.start_ingest_rate(file_stream(spark, landing, MESSAGE_SCHEMA, 1), out, str(tmp_path / "ck"),
+                                  trigger={"availableNow": True}).awaitTermination()
+    assert (minute - timedelta(hours=3), 1) in [tuple(r) for r in ingest_rate.read_rates(spark, out).collect()]
+
+
+def test_positions_are_exact_over_many_rows(spark):
+    from velodata.functions.ordering import with_global_position
+
+    stations = spark.range(20_000).selectExpr("lpad(cast((id * 7919) % 20000 as string), 6, '0') AS station_id",
+                                              "repeat('name ', 8) AS name", "id % 50 AS capacity")
+    rows = with_global_position(stations, ["station_id"], partitions=8).select("position", "station_id").collect()
+    assert sorted(tuple(r) for r in rows) == [(i + 1, f"{i:06d}") for i in range(20_000)]
+
+
+def test_intake_keeps_the_rejects_of_every_run(spark, tmp_path):
+    from velodata.operators.tasks import REQUEST_COLUMNS
+    from velodata.plans.outbox import run_intake
+
+    schema = ("request_id bigint, idempotency_key string, station_id string, action string, bike_count int, "
+              "received_at timestamp")
+    paths = [str(tmp_path / name) for name in ("tasks", "outbox", "rejects")]
+    now = datetime(2024, 3, 1)
+    first = [(1, "a", "s1", "pickup", 2, now), (2, None, "s1", "pickup", 2, now)]
+    second = [(3, "a", "s1", "pickup", 2, now), (4, "a", "s1", "pickup", 5, now), (5, "b", "s1", "swap", 1, now)]
+    for rows in (first, second, second):
+        run_intake(spark, spark.createDataFrame(rows, schema).select(*REQUEST_COLUMNS), *paths)
+    assert sorted((r.request_id, r.reason) for r in spark.read.parquet(paths[2]).collect()) == [
+        (2, "missing_key"), (3, "retry"), (4, "key_conflict"), (5, "invalid_action")]
+
+
+def test_replaying_an_older_weather_response_changes_nothing(spark):
+    from velodata.operators.weather import merge_weather
+
+    hour = datetime(2024, 2, 1)
+    schema = ("fetch_id bigint, fetched_at timestamp, pos int, observed_at timestamp, temperature_c double, "
+              "precipitation_mm double")
+    old = spark.createDataFrame([(1, datetime(2024, 2, 4), 0, hour, 1.0, 0.0)], schema)
+    new = spark.createDataFrame([(2, datetime(2024, 3, 4), 0, hour, 9.0, 0.5)], schema)
+    state = merge_weather(new, merge_weather(old))
+    assert merge_weather(old, state).collect() == state.collect()
+    assert state.first().temperature_c == 9.0
+
+
+def test_snapshot_store_takes_report_times_in_milliseconds(spark, tmp_path):
+    from datetime import date
+
+    from velodata.operators.snapshots import SNAPSHOT_COLUMNS
+    from velodata.sinks import snapshot_store as store
+
+    path = str(tmp_path / "snapshots")
+    known = {"station_id": "'s1'", "last_reported": "t", "observed_at": "timestamp_seconds(t)",
+             "ingested_at": "timestamp'2024-03-28 16:00:00'"}
+    rows = spark.sql("SELECT explode(array(1711641600L, 1711641600000L)) AS t").selectExpr(
+        *[f"{known.get(c, '1')} AS {c}" for c in SNAPSHOT_COLUMNS])
+    for _ in range(2):
+        store.append_new(spark, rows, path)
+    assert store.read_store(spark, path).count() == 2
+    assert store.drop_days_before(spark, path, date(2024, 4, 1)) == ["observed_date=2024-03-28"]
+    assert store.read_days(spark, path, "2024-04-01").count() == 1
+
 
 def test_empty_minutes_carry_across_midnight(spark):
     rows = [("s1", datetime(2024, 3, 27, 23, 50), 0), ("s1", datetime(2024, 3, 28, 0, 20), 3),

@@ -64,17 +64,20 @@ def created_events(tasks: DataFrame, outbox: DataFrame | None = None) -> DataFra
                          "created_at", "published_at")
 
 
-def request_rejects(requests: DataFrame) -> DataFrame:
+def request_rejects(requests: DataFrame, stored_tasks: DataFrame | None = None) -> DataFrame:
     """Every request that created no task, with why.
 
     Invalid requests get the first failing check; valid ones that lost to an
     earlier request of their key are a 'retry' when station, action and count
-    equal the accepted request's, else a 'key_conflict'.
+    equal the accepted request's, else a 'key_conflict'. ``stored_tasks`` names
+    the accepted requests of this and all earlier runs; without it, the
+    requests are taken to be all there are.
     """
     invalid = (requests.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
                .select("request_id", "idempotency_key", "reason"))
-    accepted = accepted_requests(requests).select(
-        "idempotency_key", F.col("request_id").alias("_accepted_id"),
+    accepted = (accepted_requests(requests).withColumnRenamed("request_id", "id") if stored_tasks is None
+                else stored_tasks).select(
+        "idempotency_key", F.col("id").alias("_accepted_id"),
         F.struct("station_id", "action", "bike_count").alias("_accepted"))
     valid = requests.where(invalid_reason().isNull())
     same = F.struct("station_id", "action", "bike_count") == F.col("_accepted")

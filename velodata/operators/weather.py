@@ -6,33 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert_weather(hours: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The weather table after applying responses in fetch order.
-
-    A later response overwrites both measures of an hour, NULLs included, and
-    within one response a later array position wins; ``loaded_at`` keeps the
-    time of the first response that supplied the hour. ``stored`` is an
-    existing table (observed_at, temperature_c, precipitation_mm, loaded_at),
-    applied before every response. Rerunning a response changes nothing,
-    because its values win again and the first load time is kept.
+#: The stored weather table: measures, first load time, and which response supplied the measures.
+STORED_COLUMNS = ["observed_at", "temperature_c", "precipitation_mm", "loaded_at", "fetched_at", "fetch_id", "pos"]
+
+
+def merge_weather(hours: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The stored weather table after applying responses.
+
+    Of all responses for an hour, the one fetched last supplies both measures,
+    NULLs included, and within one response the later array position;
+    ``loaded_at`` keeps the time of the first response that supplied the hour.
+    The winner's fetch is stored with its measures, so replaying an older
+    response changes nothing. A ``stored`` table without these columns
+    counts as fetched when it was first loaded.
     """
-    batch = hours.select(
-        "observed_at", "temperature_c", "precipitation_mm",
-        F.col("fetched_at").alias("loaded_at"), F.lit(1).alias("_tier"),
-        F.col("fetched_at").alias("_fetched_at"), F.col("fetch_id").cast("bigint").alias("_fetch_id"),
-        F.col("pos").cast("bigint").alias("_pos"))
+    rows = hours.select("observed_at", "temperature_c", "precipitation_mm", F.col("fetched_at").alias("loaded_at"),
+                        "fetched_at", F.col("fetch_id").cast("bigint").alias("fetch_id"),
+                        F.col("pos").cast("bigint").alias("pos"))
     if stored is not None:
-        batch = stored.select(
-            "observed_at", "temperature_c", "precipitation_mm", "loaded_at", F.lit(0).alias("_tier"),
-            F.col("loaded_at").alias("_fetched_at"), F.lit(0).cast("bigint").alias("_fetch_id"),
-            F.lit(0).cast("bigint").alias("_pos")).unionByName(batch)
-    batch = batch.withColumn("_order", F.struct("_tier", "_fetched_at", "_fetch_id", "_pos"))
-    latest = F.max_by(F.struct("temperature_c", "precipitation_mm"), F.col("_order"))
-    return (batch.where(F.col("observed_at").isNotNull())
-            .groupBy("observed_at")
-            .agg(latest.alias("_m"), F.min("loaded_at").alias("loaded_at"))
-            .select("observed_at", F.col("_m.temperature_c").alias("temperature_c"),
-                    F.col("_m.precipitation_mm").alias("precipitation_mm"), "loaded_at"))
+        if "fetched_at" not in stored.columns:
+            stored = stored.withColumns({"fetched_at": F.col("loaded_at"), "fetch_id": F.lit(0).cast("bigint"),
+                                         "pos": F.lit(0).cast("bigint")})
+        rows = stored.select(*STORED_COLUMNS).unionByName(rows)
+    won = F.max_by(F.struct("temperature_c", "precipitation_mm", "fetched_at", "fetch_id", "pos"),
+                   F.struct("fetched_at", "fetch_id", "pos"))
+    return (rows.where(F.col("observed_at").isNotNull()).groupBy("observed_at")
+            .agg(won.alias("_w"), F.min("loaded_at").alias("loaded_at"))
+            .select("observed_at", "_w.temperature_c", "_w.precipitation_mm", "loaded_at", "_w.fetched_at",
+                    "_w.fetch_id", "_w.pos"))
+
+
+def upsert_weather(hours: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The weather of each hour after applying responses in fetch order, without their bookkeeping."""
+    return merge_weather(hours, stored).select(*STORED_COLUMNS[:4])
 
 
 def staged_weather(weather: DataFrame) -> DataFrame:

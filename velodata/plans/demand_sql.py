@@ -25,17 +25,14 @@ FROM hours
 QUALIFY row_number() OVER (PARTITION BY observed_at ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) = 1
 """)
 
-# Departures and arrivals per station and hour, through a full outer join of the two counts.
-STATION_HOURLY_FLOW_SQL = with_parts({
-    "stored": STORED_TRIPS_SQL,
-    "dep": """SELECT start_station_id AS station_id, date_trunc('hour', started_at) AS hour, count(*) AS n
-              FROM stored WHERE start_station_id IS NOT NULL GROUP BY ALL""",
-    "arr": """SELECT end_station_id AS station_id, date_trunc('hour', ended_at) AS hour, count(*) AS n
-              FROM stored WHERE end_station_id IS NOT NULL GROUP BY ALL""",
-}, """
-SELECT coalesce(dep.station_id, arr.station_id) AS station_id, coalesce(dep.hour, arr.hour) AS hour,
-       coalesce(dep.n, 0) AS departures, coalesce(arr.n, 0) AS arrivals
-FROM dep FULL OUTER JOIN arr ON dep.station_id = arr.station_id AND dep.hour = arr.hour
+# Every trip is a departure at one station and an arrival at another; each station-hour counts both.
+STATION_HOURLY_FLOW_SQL = with_parts({"stored": STORED_TRIPS_SQL}, """
+SELECT station_id, hour, count(*) FILTER (leaves) AS departures, count(*) FILTER (NOT leaves) AS arrivals
+FROM (SELECT unnest([{'station_id': start_station_id, 'hour': date_trunc('hour', started_at), 'leaves': true},
+                     {'station_id': end_station_id, 'hour': date_trunc('hour', ended_at), 'leaves': false}],
+                    recursive := true) FROM stored)
+WHERE station_id IS NOT NULL
+GROUP BY station_id, hour
 """)
 
 # The demand mart: flow, net flow and the hour's weather.

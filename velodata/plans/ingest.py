@@ -20,7 +20,7 @@ from velodata.operators import trips as trip_ops
 from velodata.operators.demand import demand_mart, hourly_flow
 from velodata.operators.merge import merge_counts, replace_by_key
 from velodata.operators.stations import history_from_fetches
-from velodata.operators.weather import staged_weather, upsert_weather
+from velodata.operators.weather import merge_weather, staged_weather
 from velodata.plans import common
 from velodata.plans.quality import accepted_value_checks, not_null_checks
 from velodata.plans.snapshots import snapshots
@@ -75,7 +75,7 @@ def upsert_month_weather(spark: SparkSession, responses: DataFrame, table: str,
     first = F.make_date(F.lit(year), F.lit(month), F.lit(1))
     in_month = responses.where((F.to_date(F.col("start_date")) >= first)
                                & (F.to_date(F.col("start_date")) <= F.last_day(first)))
-    state = upsert_weather(weather_hours(in_month), versions.latest(spark, table))
+    state = merge_weather(weather_hours(in_month), versions.latest(spark, table))
     versions.write_next(spark, state, table)
 
 
@@ -85,7 +85,7 @@ def monthly_ingest_run(spark: SparkSession, data_dir: str, store: str, year: int
     the month's weather."""
     prepare(spark)
     lines = read_table(spark, data_dir, "trip_csv_rows").where(
-        (file_year(F.col("archive")) == year) & (file_month_number(F.col("archive")) == month))
+        F.col("archive").startswith(f"{year:04d}{month:02d}"))
     typed = typed_trip_lines(lines, csv_only=False)
     written = Observation()
     batch = month_batch(typed.where(F.col("is_csv")), year, month).observe(
@@ -109,9 +109,19 @@ def monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.latest(spark, f"{store}/trips")
 
 
-def backfill(spark: SparkSession, data_dir: str, store: str) -> list[IngestReport]:
-    """Run the monthly ingest for every file month in ascending order."""
-    return [monthly_ingest_run(spark, data_dir, store, y, m) for y, m in FILE_MONTHS]
+def landed_months(spark: SparkSession, data_dir: str) -> list[tuple[int, int]]:
+    """The file months of all landed archives, in order: at most twelve a year."""
+    archive = F.col("archive")
+    months = read_table(spark, data_dir, "trip_csv_rows").select(
+        file_year(archive).alias("year"), file_month_number(archive).alias("month")).distinct()
+    return sorted((row["year"], row["month"]) for row in months.collect() if row["year"] and row["month"])
+
+
+def backfill(spark: SparkSession, data_dir: str, store: str,
+             months: list[tuple[int, int]] | None = None) -> list[IngestReport]:
+    """Run the monthly ingest in ascending order, for every landed file month unless ``months`` names some."""
+    months = landed_months(spark, data_dir) if months is None else sorted(months)
+    return [monthly_ingest_run(spark, data_dir, store, y, m) for y, m in months]
 
 
 def trip_backfill_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +196,10 @@ def materialize_mart(mart: DataFrame, path: str, partitions: int | None = None)
 def demand_history(spark: SparkSession, mart_path: str, station_id: str) -> DataFrame:
     """One station's mart rows in hour order; the station filter is pushed to the Parquet scan.
 
-    A station has at most one row per hour of the mart's period, so its rows
-    are sorted in one task, which spares the sampling job of a global sort.
+    All files are filtered in parallel; only the station's rows are then sorted.
     """
     rows = spark.read.parquet(mart_path).where(F.col("station_id") == station_id)
-    return rows.coalesce(1).sortWithinPartitions("hour")
+    return rows.orderBy("hour")
 
 
 def mart_materialize(spark: SparkSession, data_dir: str) -> DataFrame:

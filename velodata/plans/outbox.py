@@ -29,13 +29,16 @@ def run_intake(spark: SparkSession, requests: DataFrame, tasks_path: str, outbox
 
     Both steps read what is stored, so running again after a crash between
     the two writes adds the missing events and no task twice. Requests that
-    create no task are written to ``rejects_path`` with the reason.
+    create no task are added to ``rejects_path`` with the reason, each once.
     """
     stored = _read_or_none(spark, tasks_path)
     tasks.intake(requests, stored).write.mode("append").parquet(tasks_path)
-    if rejects_path is not None:
-        tasks.request_rejects(requests).write.mode("overwrite").parquet(rejects_path)
     all_tasks = spark.read.parquet(tasks_path)
+    if rejects_path is not None:
+        rejects, reported = tasks.request_rejects(requests, all_tasks), _read_or_none(spark, rejects_path)
+        if reported is not None:
+            rejects = rejects.join(reported.select("request_id"), "request_id", "left_anti")
+        rejects.write.mode("append").parquet(rejects_path)
     events = tasks.created_events(all_tasks, _read_or_none(spark, outbox_path))
     events.write.mode("append").parquet(outbox_path)
 
@@ -45,7 +48,7 @@ def rebalance_task_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _table(spark, data_dir, "task_requests")
     area = work_area(spark, "tasks")
     run_intake(spark, requests, f"{area}/tasks", f"{area}/outbox", f"{area}/rejects")
-    run_intake(spark, requests, f"{area}/tasks", f"{area}/outbox")
+    run_intake(spark, requests, f"{area}/tasks", f"{area}/outbox", f"{area}/rejects")
     return spark.read.parquet(f"{area}/tasks").select(*tasks.TASK_COLUMNS)
 
 

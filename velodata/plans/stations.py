@@ -50,7 +50,9 @@ def station_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _first_two_fetches(spark: SparkSession, data_dir: str):
     """Per system, the records of its first and of its second good fetch (as ``as_of``)."""
     recs = records(spark, data_dir)
-    fetches = recs.select("system_id", "fetch_id", "fetched_at").distinct()
+    # Counted among all good fetches: one that lists no usable station still is the second.
+    fetches = station_feed.parsed_fetches(read_table(spark, data_dir, "station_feed_payloads")).where("ok").select(
+        "system_id", "fetch_id", "fetched_at")
     w = Window.partitionBy("system_id").orderBy("fetched_at", "fetch_id")
     ranked = fetches.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 2)
     # At most two fetches per system: a list small enough to broadcast by construction.

@@ -1,52 +1,34 @@
-"""Snapshot rows written per minute of arrival, as a streaming aggregate.
+"""Snapshot rows written per minute of arrival, counted by a stream.
 
 Counts include replays that the insert ignores: this is the consumer's
-write rate, not the table's growth. The aggregate runs in update mode with a
-watermark on arrival time, so state holds only recent windows; each batch's
-updated counts are appended with the batch id and the latest count per
-window is the answer.
+write rate, not the table's growth. Each micro-batch writes its own counts per
+minute under its batch id, and reading adds them up. No record is too late to
+count, however far apart the partitions of a topic have drifted, and a batch
+that is replayed after a restart overwrites its counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velodata.sources.status_messages import decode_messages, normalize
 
 
-def start_ingest_rate(messages: DataFrame, out: str, checkpoint: str, watermark: str = "1 hour",
-                      trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start counting usable records per one-minute tumbling window of ``arrived_at``.
-
-    ``state_partitions`` (default: the cluster's cores) fixes how many state
-    store partitions the aggregate keeps; it is recorded by the checkpoint at
-    the first start and kept on restarts.
-    """
-    usable = normalize(decode_messages(messages))
-    counts = (usable.withWatermark("arrived_at", watermark)
-              .groupBy(F.window("arrived_at", "1 minute"))
-              .agg(F.count(F.lit(1)).alias("rows_written"))
-              .select(F.col("window.start").alias("window_start"), "rows_written"))
+def start_ingest_rate(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start counting usable records per one-minute tumbling window of ``arrived_at``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out)
+        counts = batch.groupBy(F.window("arrived_at", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("rows_written"))
+        (counts.select(F.col("w.start").alias("window_start"), "rows_written")
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    spark = messages.sparkSession
-    chosen = str(state_partitions or spark.sparkContext.defaultParallelism)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", chosen)
-    try:
-        return (counts.writeStream.outputMode("update").foreachBatch(handle)
-                .option("checkpointLocation", checkpoint)
-                .trigger(**(trigger or {"processingTime": "1 minute"})).start())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return (normalize(decode_messages(messages)).writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
 def read_rates(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every window written so far."""
-    w = Window.partitionBy("window_start").orderBy(F.col("batch_id").desc())
-    return (spark.read.parquet(out).withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") == 1).select("window_start", "rows_written"))
+    """The count of every minute so far."""
+    return spark.read.parquet(out).groupBy("window_start").agg(F.sum("rows_written").alias("rows_written"))
