@@ -82,25 +82,24 @@ def suffix_array(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     sorted_ = keys[order]
     new = np.concatenate([[True], sorted_[1:] != sorted_[:-1]])[:n]
+    tied = np.arange(n)
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1  # behind the end
-    first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    rank[order] = first
     done = 8
-    while done < length:
-        tied = np.flatnonzero(~(new & np.concatenate([new[1:], [True]])))
-        if not len(tied):
-            break
-        suffixes, group = order[tied], first[tied]
-        following = rank[np.minimum(suffixes + done, n)]
-        by = np.lexsort((following, group))
-        suffixes, following = suffixes[by], following[by]
-        order[tied] = suffixes
-        new[tied[1:]] |= (following[1:] != following[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        rank[order[tied]] = first[tied]
+    while True:
+        # A suffix ranks as the first of its group; only groups of several go on.
+        first = np.maximum.accumulate(np.where(new, tied, 0))
+        rank[order[tied]] = first
+        open_ = ~(new & np.append(new[1:], True))
+        tied, first = tied[open_], first[open_]
+        if done >= length or not len(tied):
+            return order
+        suffixes = order[tied]
+        keys = first * (n + 2) + rank[np.minimum(suffixes + done, n)] + 1
+        by = np.argsort(keys, kind="stable")
+        order[tied], keys = suffixes[by], keys[by]
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
         done *= 2
-    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, longest: int = 4096) -> np.ndarray:
