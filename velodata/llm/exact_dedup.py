@@ -62,13 +62,13 @@ def sha256(text: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """One thin row per document: id, digest of the normalised text, length in code points, file it lies in."""
+                 digest: Callable[[Column], Column] = sha256, place: Column | None = None) -> DataFrame:
+    """One thin row per document: id, digest of the normalised text, length in code points, where it lies."""
     return docs.select(
         F.col(id_col).alias("doc_id"),
         digest(normalised(F.col(text_col))).alias("digest"),
         F.length(F.coalesce(F.col(text_col), F.lit(""))).cast("long").alias("n_points"),
-        F.input_file_name().alias("located_in"))
+        (F.lit("") if place is None else place).alias("located_in"))
 
 
 def update_keys(prints: DataFrame, groups_dir: str, checkpoint_dir: str) -> None:
@@ -99,7 +99,7 @@ def known_groups(spark: SparkSession, groups_dir: str) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     digest: Callable[[Column], Column] = sha256) -> DataFrame:
+                     digest: Callable[[Column], Column] = sha256, place: Column | None = None) -> DataFrame:
     """Group documents whose normalised texts are identical and choose the one that stays.
 
     Of equal texts the longest original stays, then the smallest id. Returns
@@ -107,10 +107,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Null texts count as empty, and empty texts equal each other. Rows that
     repeat an id are copies of each other if their texts are equal, and then all
     of them carry the id that stays. An empty table gives an empty result.
+    ``place`` tells where a document's content lies, such as the name of its
+    file; the state keeps it for the document that stays.
     """
     spark = docs.sparkSession
     run = work_area(spark, "exact-dedup")
-    fingerprints(docs, id_col, text_col, digest).write.parquet(f"{run}/prints")
+    fingerprints(docs, id_col, text_col, digest, place).write.parquet(f"{run}/prints")
     prints = spark.read.parquet(f"{run}/prints")
     if prints.isEmpty():
         return _labelled(prints.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(0).cast("long")}))
@@ -144,4 +146,4 @@ def _labelled(rows: DataFrame) -> DataFrame:
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies among all documents: which row of each group stays."""
-    return exact_duplicates(table(prepare_corpus(spark), data_dir, "documents"))
+    return exact_duplicates(table(prepare_corpus(spark), data_dir, "documents"), place=F.input_file_name())
