@@ -26,6 +26,8 @@ from velodata.llm.tables import prepare_corpus, stored, table
 SAMPLE = 6000
 #: Weights of the scorer.
 HASHED = 1 << 13
+#: Words from which on a text counts in full.
+SHORT = 20
 #: Documents whose score is at least this are rejected.
 REJECT = 0.5
 
@@ -101,9 +103,12 @@ def estimate_posteriors(patterns: dict[str, int], rounds: int = 50) -> dict[str,
 
 
 def features(seen: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Places and values of the hashed features: square roots of the endings' shares."""
+    """Places and values of the hashed features: square roots of the endings' shares.
+
+    Few words are weak evidence, so short texts count as ones of SHORT words.
+    """
     places = np.fromiter((zlib.crc32(end.encode()) % HASHED for end in seen.endings), np.int64, len(seen.endings))
-    values = np.sqrt(np.fromiter(seen.endings.values(), float, len(seen.endings)) / max(seen.n, 1))
+    values = np.sqrt(np.fromiter(seen.endings.values(), float, len(seen.endings)) / max(seen.n, SHORT))
     return places, values
 
 
