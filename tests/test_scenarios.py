@@ -165,7 +165,7 @@ def test_close_and_open_share_one_instant(spark):
 def test_zip_archives_read_like_the_landed_lines(spark, tmp_path):
     import zipfile
 
-    from velodata.sources.archives import archive_lines, lines_as_fields
+    from velodata.sources.archives import archive_lines
     from velodata.sources.trip_lines import archive_members, typed_trip_lines
 
     header = ("ride_id,rideable_type,started_at,ended_at,start_station_name,start_station_id,end_station_name,"
@@ -178,7 +178,7 @@ def test_zip_archives_read_like_the_landed_lines(spark, tmp_path):
         zf.writestr("202402-bs-aa-tripdata_1.csv", header + "".join(lines))
         zf.writestr("202402-bs-aa-tripdata_readme.txt", "# notes\nmade up\n")
         zf.writestr("__MACOSX/._202402-bs-aa-tripdata_1.csv", "\x00\x05junk\n")
-    fields = lines_as_fields(archive_lines(spark, str(tmp_path)))
+    fields = archive_lines(spark, str(tmp_path), "202402")
     members = {(r.member, r.lines) for r in archive_members(fields).collect()}
     assert members == {("202402-bs-aa-tripdata_1.csv", 2), ("__MACOSX/._202402-bs-aa-tripdata_1.csv", 1)}
     typed = {r.ride_id: r for r in typed_trip_lines(fields).collect()}

@@ -11,9 +11,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from velodata.plans import demand, forecast, ingest, outbox, polls, quality, snapshots, stations, trips
+from velodata.plans import demand, forecast, ingest, outbox, polls, quality, reconcile, snapshots, stations, trips
 
-MODULES = [trips, demand, ingest, snapshots, stations, polls, outbox, quality, forecast]
+MODULES = [trips, demand, ingest, snapshots, stations, polls, outbox, quality, forecast, reconcile]
 
 
 def jobs() -> dict:

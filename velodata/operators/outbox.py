@@ -60,6 +60,21 @@ def mark_published(outbox: DataFrame, acks: DataFrame) -> DataFrame:
     return joined.select(*OUTBOX_COLUMNS, published.alias("published_at"))
 
 
+def unacknowledged(outbox: DataFrame, acks: DataFrame) -> DataFrame:
+    """A message for every event of a mapped type that no acknowledgement covers, with its failures so far.
+
+    All of them, not a first batch: whatever a broker outage left behind goes
+    out again. Exact copies of a failure report count once.
+    """
+    marked = mark_published(outbox, acks)
+    failures = (acks.where(F.col("error").isNotNull()).distinct().groupBy("outbox_id")
+                .agg(F.count(F.lit(1)).alias("failed_attempts"),
+                     F.max(F.struct("reported_at", "error")).alias("_last")))
+    return (route(marked.where(F.col("published_at").isNull())).join(failures, "outbox_id", "left")
+            .select("outbox_id", "topic", "key", "value", F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts"),
+                    F.col("_last.error").alias("last_error")))
+
+
 def backlog_age(marked: DataFrame, as_of: str) -> DataFrame:
     """Per event type: pending events, the oldest one's creation time and its age in seconds."""
     waiting = F.col("published_at").isNull()

@@ -57,6 +57,40 @@ def hourly_rollup(snapshots: DataFrame) -> DataFrame:
                  F.count_if(bikes == 0).alias("empty_snapshots")))
 
 
+def with_next_observed(rows: DataFrame) -> DataFrame:
+    """Snapshots with the time of the station's next one, NULL for its last.
+
+    The ordered pass runs per station and UTC day, so even a station holding a
+    large share of all snapshots is split into one task per day; each day's
+    last snapshot takes the first time of the station's next day, from a table
+    with one row per station-day.
+    """
+    rows = rows.withColumn("_day", F.to_date(F.col("observed_at")))
+    firsts = rows.groupBy("station_id", "_day").agg(F.min("observed_at").alias("_first"))
+    by_day = Window.partitionBy("station_id").orderBy("_day")
+    next_day = firsts.select("station_id", "_day", F.lead("_first").over(by_day).alias("_next_day_first"))
+    within = Window.partitionBy("station_id", "_day").orderBy("observed_at")
+    return (rows.withColumn("next_observed_at", F.lead("observed_at").over(within))
+            .join(next_day, ["station_id", "_day"], "left")
+            .withColumn("next_observed_at", F.coalesce("next_observed_at", "_next_day_first"))
+            .drop("_day", "_next_day_first"))
+
+
+def silence_spells(snapshots: DataFrame, end: str, minutes: int = 20) -> DataFrame:
+    """Stretches of more than ``minutes`` in which a station sent no snapshot, up to ``end``.
+
+    A spell still open at ``end`` has no ``silent_to``. Snapshots are ordered by
+    when they were taken, so one that arrives late still ends its spell.
+    """
+    end_ts = F.lit(end).cast("timestamp")
+    seen = with_next_observed(snapshots.where(F.col("observed_at") <= end_ts).select("station_id", "observed_at"))
+    until = F.coalesce(F.col("next_observed_at"), end_ts)
+    length = F.timestamp_diff("MICROSECOND", F.col("observed_at"), until) / 60_000_000.0
+    return (seen.select("station_id", F.col("observed_at").alias("silent_from"),
+                        F.col("next_observed_at").alias("silent_to"), length.alias("silent_minutes"))
+            .where(F.col("silent_minutes") > minutes))
+
+
 def empty_minutes(snapshots: DataFrame, end: str, column: str = "num_bikes_available",
                   name: str = "empty_minutes") -> DataFrame:
     """Minutes each station spent with no bikes, reading snapshots as a step function.
@@ -65,21 +99,11 @@ def empty_minutes(snapshots: DataFrame, end: str, column: str = "num_bikes_avail
     a station was full) and ``name`` the output column.
 
     Each value holds until the station's next snapshot, the last one until
-    ``end`` (nothing when it is later). The ordered pass runs per station and
-    UTC day, so even a station holding a large share of all snapshots is
-    split into one task per day; each day's last snapshot takes the first
-    time of the station's next day, from a table with one row per station-day.
+    ``end`` (nothing when it is later).
     """
     end_ts = F.lit(end).cast("timestamp")
-    day = F.to_date(F.col("observed_at"))
-    rows = snapshots.select("station_id", "observed_at", F.col(column).alias("_count"), day.alias("_day"))
-    firsts = rows.groupBy("station_id", "_day").agg(F.min("observed_at").alias("_first"))
-    by_day = Window.partitionBy("station_id").orderBy("_day")
-    next_day = firsts.select("station_id", "_day", F.lead("_first").over(by_day).alias("_next_day_first"))
-    within = Window.partitionBy("station_id", "_day").orderBy("observed_at")
-    spans = (join_small(rows, next_day, ["station_id", "_day"], "left")
-             .withColumn("_until", F.coalesce(F.lead("observed_at").over(within), F.col("_next_day_first"),
-                                               F.greatest(end_ts, F.col("observed_at")))))
+    spans = with_next_observed(snapshots.select("station_id", "observed_at", F.col(column).alias("_count"))).withColumn(
+        "_until", F.coalesce(F.col("next_observed_at"), F.greatest(end_ts, F.col("observed_at"))))
     minutes = F.timestamp_diff("MICROSECOND", F.col("observed_at"), F.col("_until")) / 60_000_000.0
     return (spans.select("station_id", "_count", minutes.alias("minutes"))
             .groupBy("station_id")

@@ -45,6 +45,26 @@ def history_from_fetches(records: DataFrame) -> DataFrame:
         F.col("_prev").isNotNull().alias("replaces"))
 
 
+def extend_history(history: DataFrame | None, records: DataFrame) -> DataFrame:
+    """The history after further fetches, each later than those already in it.
+
+    A station's open version stands for its last listing, so only open versions
+    are compared with the new records; closed ones pass through. Keeps
+    ``opened_by`` and ``replaces`` for the next extension.
+    """
+    if history is None:
+        return history_from_fetches(records)
+    opened = history.where(F.col("valid_to").isNull())
+    last = opened.select(F.col("opened_by").alias("fetch_id"), F.col("valid_from").alias("fetched_at"), *STATION_FIELDS)
+    listed = records.select("fetch_id", "fetched_at", *STATION_FIELDS)
+    before = opened.select("station_id", F.col("opened_by").alias("_by"), F.col("replaces").alias("_replaces"))
+    # The first version of a known station is the stored one, which may itself have replaced another.
+    grown = (history_from_fetches(last.unionByName(listed)).join(before, "station_id", "left")
+             .withColumn("replaces", F.when(F.col("opened_by") == F.col("_by"), F.col("_replaces"))
+                         .otherwise(F.col("replaces"))).drop("_by", "_replaces"))
+    return history.where(F.col("valid_to").isNotNull()).unionByName(grown)
+
+
 def close_changed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Open versions that the feed closes, with ``valid_to`` set to the feed's ``as_of``.
 
@@ -147,3 +167,42 @@ def first_history_pages(snapshots: DataFrame, open_ids: DataFrame, limit: int =
             .where(F.col("_rank") <= limit)
             .select("station_id", F.col("_rank").cast("int").alias("position"), "observed_at",
                     *STATUS_COUNTS, *STATUS_FLAGS, "next_cursor"))
+
+
+def history_page(snapshots: DataFrame, station_id: str, before: str | None = None, limit: int = 50) -> DataFrame:
+    """One page of one station's snapshots, newest first, and one row more.
+
+    ``before`` is the cursor of the page before, its oldest observation; the
+    extra row tells whether a next page exists. Planned as a top-k.
+    """
+    if not 1 <= limit <= 200:
+        raise ValueError("limit must be between 1 and 200")
+    rows = snapshots.where(F.col("station_id") == station_id)
+    if before is not None:
+        rows = rows.where(F.col("observed_at") < F.lit(before).cast("timestamp"))
+    return (rows.orderBy(F.col("observed_at").desc()).limit(limit + 1)
+            .select("observed_at", *STATUS_COUNTS, *STATUS_FLAGS))
+
+
+def history_pages(snapshots: DataFrame, open_ids: DataFrame, limit: int = 50) -> DataFrame:
+    """Every page of every open station's history, as following the cursors to the end gives them.
+
+    A snapshot's place is its rank within its UTC day plus what the station
+    holds on later days, so no task orders a station's whole history.
+    """
+    snaps = (snapshots.join(open_ids, "station_id", "left_semi")
+             .withColumn("_day", F.to_date("observed_at")))
+    days = snaps.groupBy("station_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    per = Window.partitionBy("station_id")
+    later = per.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select("station_id", "_day", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"),
+                          F.sum("_n").over(per).alias("_total"))
+    within = Window.partitionBy("station_id", "_day").orderBy(F.col("observed_at").desc())
+    placed = (snaps.withColumn("_rank", F.row_number().over(within)).join(offsets, ["station_id", "_day"])
+              .withColumn("_place", F.col("_later") + F.col("_rank") - 1)
+              .withColumn("page", (F.floor(F.col("_place") / limit) + 1).cast("int"))
+              .withColumn("position", (F.col("_place") % limit + 1).cast("int")))
+    oldest = F.min("observed_at").over(Window.partitionBy("station_id", "page"))
+    cursor = F.when(F.col("_total") > F.col("page") * limit, oldest)
+    return (placed.withColumn("next_cursor", cursor)
+            .select("station_id", "page", "position", "observed_at", *STATUS_COUNTS, *STATUS_FLAGS, "next_cursor"))

@@ -20,13 +20,14 @@ from velodata.operators import trips as trip_ops
 from velodata.operators.demand import demand_mart, hourly_flow
 from velodata.operators.merge import merge_counts, replace_by_key
 from velodata.operators.stations import history_from_fetches
-from velodata.operators.weather import merge_weather, staged_weather
+from velodata.operators.weather import merge_weather
 from velodata.plans import common
 from velodata.plans.quality import accepted_value_checks, not_null_checks
 from velodata.plans.snapshots import snapshots
 from velodata.schema import TRIP_COLUMNS
-from velodata.session import prepare, work_area
+from velodata.session import materialized, prepare, work_area
 from velodata.sinks import lake, versions
+from velodata.sources.archives import archive_lines, archive_months
 from velodata.sources.station_feed import parsed_fetches, station_records
 from velodata.sources.tables import read_table
 from velodata.sources.trip_lines import typed_trip_lines
@@ -79,13 +80,8 @@ def upsert_month_weather(spark: SparkSession, responses: DataFrame, table: str,
     versions.write_next(spark, state, table)
 
 
-def monthly_ingest_run(spark: SparkSession, data_dir: str, store: str, year: int, month: int,
-                       weather: bool = True) -> IngestReport:
-    """Expand, clean, land the lake month and its quarantine, replace trips by ride id and upsert
-    the month's weather."""
-    prepare(spark)
-    lines = read_table(spark, data_dir, "trip_csv_rows").where(
-        F.col("archive").startswith(f"{year:04d}{month:02d}"))
+def load_month(spark: SparkSession, lines: DataFrame, store: str, year: int, month: int) -> IngestReport:
+    """Clean a file month's lines, land them and their quarantine in the lake and replace trips by ride id."""
     typed = typed_trip_lines(lines, csv_only=False)
     written = Observation()
     batch = month_batch(typed.where(F.col("is_csv")), year, month).observe(
@@ -95,6 +91,16 @@ def monthly_ingest_run(spark: SparkSession, data_dir: str, store: str, year: int
     landed = lake.read_month(spark, f"{store}/lake", year, month)
     report = IngestReport(year, month, {"cleaned": int(written.get["cleaned"])})
     report.counts.update(load_trips(spark, landed, f"{store}/trips"))
+    return report
+
+
+def monthly_ingest_run(spark: SparkSession, data_dir: str, store: str, year: int, month: int,
+                       weather: bool = True) -> IngestReport:
+    """Load a file month from the landed line table and upsert the month's weather."""
+    prepare(spark)
+    lines = read_table(spark, data_dir, "trip_csv_rows").where(
+        F.col("archive").startswith(f"{year:04d}{month:02d}"))
+    report = load_month(spark, lines, store, year, month)
     if weather:
         upsert_month_weather(spark, read_table(spark, data_dir, "weather_responses"),
                              f"{store}/weather", year, month)
@@ -124,6 +130,13 @@ def backfill(spark: SparkSession, data_dir: str, store: str,
     return [monthly_ingest_run(spark, data_dir, store, y, m) for y, m in months]
 
 
+def load_archives(spark: SparkSession, folder: str, store: str) -> list[IngestReport]:
+    """Load every month whose zip archives lie in ``folder``, in ascending order."""
+    prepare(spark)
+    return [load_month(spark, materialized(archive_lines(spark, folder, f"{y:04d}{m:02d}")), store, y, m)
+            for y, m in archive_months(spark, folder)]
+
+
 def trip_backfill_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after ingesting every file month in order."""
     store = work_area(spark, "backfill")
@@ -216,17 +229,20 @@ def station_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_history(spark, path, HUB_STATION)
 
 
-def data_tests(stg_trips: DataFrame, stg_weather: DataFrame, snaps: DataFrame, weather_rows: DataFrame,
-               mart: DataFrame) -> DataFrame:
-    """The sixteen data tests of the models as (test, failures)."""
-    nulls = not_null_checks(stg_trips, snaps, weather_rows, mart).select(
+def data_tests(trips: DataFrame, weather_rows: DataFrame, snaps: DataFrame, mart: DataFrame) -> DataFrame:
+    """The sixteen data tests of the models as (test, failures).
+
+    Trips and weather are tested as they arrived, before deduplication, which
+    would hide every repeated key.
+    """
+    nulls = not_null_checks(trips, snaps, weather_rows, mart).select(
         F.concat_ws(".", F.lit("not_null"), "model", "column_name").alias("test"), "failures")
     unique = q.union_all([
-        q.key_repeats("unique.trips.ride_id", stg_trips, ["ride_id"]),
-        q.key_repeats("unique.weather.observed_at", stg_weather, ["observed_at"]),
+        q.key_repeats("unique.trips.ride_id", trips, ["ride_id"]),
+        q.key_repeats("unique.weather.observed_at", weather_rows, ["observed_at"]),
     ]).select(F.col("rule").alias("test"), F.col("violations").alias("failures"))
-    accepted = accepted_value_checks(stg_trips).groupBy("column_name").agg(F.sum("rows").alias("failures"))
-    accepted_all = (stg_trips.sparkSession.createDataFrame([("rideable_type",), ("member_casual",)],
+    accepted = accepted_value_checks(trips).groupBy("column_name").agg(F.sum("rows").alias("failures"))
+    accepted_all = (trips.sparkSession.createDataFrame([("rideable_type",), ("member_casual",)],
                                                            "column_name string")
                     .join(accepted, "column_name", "left")
                     .select(F.concat(F.lit("accepted_values.trips."), "column_name").alias("test"),
@@ -246,8 +262,8 @@ def refresh_demand_models(spark: SparkSession, data_dir: str, out: str,
     mart = demand_mart(hourly_flow(stored), weather_tbl)
     materialize_mart(mart, f"{out}/mart")
     built = spark.read.parquet(f"{out}/mart")
-    report = data_tests(trip_ops.with_duration(stored), staged_weather(weather_tbl), snapshots(spark, data_dir),
-                        common.hours_of_weather(spark, data_dir), built)
+    report = data_tests(common.valid_lines(spark, data_dir), common.hours_of_weather(spark, data_dir),
+                        snapshots(spark, data_dir), built)
     report.write.mode("overwrite").parquet(f"{out}/data_tests")
     if fail_on_violation:
         q.require_passing(spark.read.parquet(f"{out}/data_tests"), "failures", ["test"])

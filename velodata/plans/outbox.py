@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velodata.operators import outbox as ob
 from velodata.operators import tasks
 from velodata.session import prepare, work_area
-from velodata.sinks import files
+from velodata.sinks import files, versions
 from velodata.sources.tables import read_table
+from velodata.streaming.outbox_relay import file_publisher
 
 # Instant the outbox backlog is measured at.
 BACKLOG_AS_OF = "2024-04-01 00:00:00"
@@ -75,6 +78,30 @@ def outbox_mark_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("id", "published_at", marked["published_at"].isNull().alias("pending"))
 
 
+def redeliver(spark: SparkSession, outbox: DataFrame, acks: DataFrame, store: str,
+              publish: Callable[[DataFrame, int], DataFrame], attempt: int = 0) -> DataFrame:
+    """Send every unacknowledged event again and store the outbox as the new delivery reports leave it.
+
+    Run on a schedule, it needs no new outbox rows to retry what failed.
+    Returns the messages that were sent.
+    """
+    due_path = f"{store}/due/attempt={attempt}"
+    ob.unacknowledged(outbox, acks).write.mode("overwrite").parquet(due_path)
+    due = spark.read.parquet(due_path)
+    reports = publish(due.select("topic", "key", "value", "outbox_id"), attempt)
+    known = ["outbox_id", "topic", "reported_at", "error"]
+    versions.write_next(spark, ob.mark_published(outbox, acks.select(*known).unionByName(reports.select(*known))),
+                        f"{store}/outbox")
+    return due
+
+
+def outbox_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages sent again because no acknowledgement covers them, with their failures so far."""
+    store = work_area(spark, "redelivery")
+    return redeliver(spark, _table(spark, data_dir, "outbox_events"), _table(spark, data_dir, "delivery_acks"),
+                     store, file_publisher(f"{store}/messages"))
+
+
 def outbox_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending events per type after acknowledgements, and the age of the oldest."""
     marked = ob.mark_published(_table(spark, data_dir, "outbox_events"),

@@ -75,3 +75,15 @@ STREAM_OUTBOX_RELAY_SQL = """
 SELECT id, event_type, published_at IS NULL AND event_type <> 'rebalance_task.created' AS pending
 FROM outbox_events
 """
+
+# Unacknowledged events with their failed deliveries; the message value is compared apart, as parsed JSON.
+OUTBOX_REDELIVERY_SQL = with_parts({
+    "m": MARKED_OUTBOX_SQL,
+    "f": """SELECT outbox_id, count(*) AS n, arg_max(error, (reported_at, error)) AS last_error
+            FROM (SELECT DISTINCT * FROM delivery_acks WHERE error IS NOT NULL) GROUP BY ALL""",
+}, """
+SELECT m.id AS outbox_id, 'rebalance.tasks' AS topic, CAST(m.id AS VARCHAR) AS key,
+       coalesce(f.n, 0) AS failed_attempts, f.last_error
+FROM m LEFT JOIN f ON f.outbox_id = m.id
+WHERE m.marked_at IS NULL AND m.event_type = 'rebalance_task.created'
+""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from velodata.plans.snapshots_sql import SNAPSHOTS_SQL
 from velodata.plans.sqltext import with_parts
 
 _GOOD = ("http_status = 200 AND payload IS NOT NULL AND json_valid(payload) "
@@ -86,3 +87,23 @@ SELECT l.system_id, station_id, min(poll_id) AS first_poll_id,
 FROM listed l JOIN totals t USING (system_id)
 GROUP BY l.system_id, station_id
 """)
+
+# The emitted records as status messages, so that they can be typed like those.
+_EMITTED_MESSAGES_SQL = with_parts(_LISTINGS, """
+SELECT 'station.status' AS topic, 0 AS partition, poll_id AS "offset", station_id AS key,
+       CAST(record AS VARCHAR) AS value, fetched_at AS arrived_at
+FROM listed
+WHERE p_seq IS NULL OR p_seq <> poll_seq - 1 OR num_bikes_available IS DISTINCT FROM p_bikes
+   OR num_docks_available IS DISTINCT FROM p_docks OR last_reported IS DISTINCT FROM p_rep
+""")
+
+SNAPSHOT_GAP_BACKFILL_SQL = with_parts({
+    "stored": SNAPSHOTS_SQL,
+    "emitted": _EMITTED_MESSAGES_SQL,
+    "offered": SNAPSHOTS_SQL.replace("status_messages", "emitted").replace(
+        "ORDER BY arrived_at, partition,", "ORDER BY"),
+}, """
+SELECT * FROM stored
+UNION ALL
+SELECT * FROM offered WHERE (station_id, last_reported) NOT IN (SELECT (station_id, last_reported) FROM stored)
+""")

@@ -109,6 +109,11 @@ def station_full_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap_ops.empty_minutes(snapshots(spark, data_dir), ARCHIVE_END, "num_docks_available", "full_minutes")
 
 
+def station_silence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that sent nothing for more than 20 minutes, up to the end of the archive."""
+    return snap_ops.silence_spells(snapshots(spark, data_dir), ARCHIVE_END)
+
+
 def status_report_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delivery lag percentiles per station."""
     return snap_ops.report_lag_quantiles(usable_records(spark, data_dir))

@@ -140,3 +140,15 @@ SELECT station_id, sum(CASE WHEN num_docks_available = 0 THEN minutes ELSE 0 END
        sum(minutes) AS observed_minutes
 FROM spans GROUP BY ALL
 """)
+
+# Stretches of more than 20 minutes without a snapshot.
+STATION_SILENCE_SPELLS_SQL = with_parts({
+    "s": SNAPSHOTS_SQL,
+    "n": """SELECT station_id, observed_at AS silent_from,
+                   lead(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) AS silent_to
+            FROM s WHERE observed_at <= TIMESTAMPTZ '2024-03-28 19:00:00+00'""",
+}, """
+SELECT *, (epoch_us(coalesce(silent_to, TIMESTAMPTZ '2024-03-28 19:00:00+00')) - epoch_us(silent_from)) / 6e7
+           AS silent_minutes
+FROM n WHERE silent_minutes > 20
+""")

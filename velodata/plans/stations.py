@@ -112,6 +112,12 @@ def station_history_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.first_history_pages(stored_snapshots(spark, data_dir), open_ids, PAGE_LIMIT)
 
 
+def station_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of each open station's snapshots, newest first, with the cursor to the next."""
+    open_ids = st.current(history(spark, data_dir)).select("station_id")
+    return st.history_pages(stored_snapshots(spark, data_dir), open_ids, PAGE_LIMIT)
+
+
 def trip_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored trip with the station version in force at its start."""
     return st.trip_start_versions(common.stored_trips(spark, data_dir), history(spark, data_dir))

@@ -164,3 +164,17 @@ SELECT station_id, date_trunc('hour', observed_at) AS hour, count(*) AS snapshot
        avg(num_bikes_available / nullif(capacity, 0)) AS avg_fill
 FROM m GROUP BY ALL
 """)
+
+STATION_HISTORY_PAGES_SQL = with_parts({
+    "c": STATIONS_CURRENT_SQL,
+    "s": SNAPSHOTS_SQL,
+    "ranked": """SELECT s.*, row_number() OVER (PARTITION BY s.station_id ORDER BY observed_at DESC) - 1 AS rk,
+                        count(*) OVER (PARTITION BY s.station_id) AS total
+                 FROM s WHERE station_id IN (SELECT station_id FROM c)""",
+    "paged": "SELECT *, CAST(rk // 50 + 1 AS INTEGER) AS page, CAST(rk % 50 + 1 AS INTEGER) AS position FROM ranked",
+}, """
+SELECT station_id, page, position, observed_at, num_bikes_available, num_bikes_disabled,
+       num_docks_available, num_docks_disabled, num_ebikes_available, is_installed, is_renting, is_returning,
+       CASE WHEN total > page * 50 THEN min(observed_at) OVER (PARTITION BY station_id, page) END AS next_cursor
+FROM paged
+""")

@@ -51,10 +51,11 @@ def work_area(spark: SparkSession, name: str) -> str:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+    """Write ``df`` to the shared folder and read it back, cutting its lineage.
 
     For a result that a job reuses several times: it is computed once, and a
     lost executor costs a re-read instead of a recomputation.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_area(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,14 +1,14 @@
 """Monthly trip zip archives read straight from storage.
 
 Each archive is one binary file; one task expands it, streaming its members'
-lines in bounded chunks, so archives spread over the cluster while no task
-holds more than one archive and one chunk of lines. The lines then parse
-with the fixed 13-column CSV schema, by position, exactly like the landed
-line table. Fields spanning several lines are not supported.
+records in bounded chunks, so archives spread over the cluster while no task
+holds more than one archive and one chunk. Records are read as CSV, by
+position, into the columns of the landed line table.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import posixpath
 import zipfile
@@ -18,48 +18,61 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodata.schema import TRIP_CSV_COLUMNS, TRIP_CSV_DDL
+from velodata.schema import TRIP_CSV_COLUMNS
 
-LINE_SCHEMA = "archive string, member string, line_no bigint, line string"
+KEYS = ["archive", "member", "line_no"]
+COORDINATES = ["start_lat", "start_lng", "end_lat", "end_lng"]
 CHUNK_LINES = 50_000
 
 
+def _records(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, list[str | None]]]:
+    """Numbered records of a member, with exactly 13 fields; its header is number 1 and left out."""
+    width = len(TRIP_CSV_COLUMNS)
+    with archive.open(member) as raw:
+        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+        for number, fields in enumerate(csv.reader(text), start=1):
+            if number == 1 and fields[:1] == TRIP_CSV_COLUMNS[:1]:
+                continue
+            yield number, [f or None for f in fields[:width]] + [None] * (width - len(fields))
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A field may be as long as its member.
+    csv.field_size_limit(2 ** 31 - 1)
+    columns = [*KEYS, *TRIP_CSV_COLUMNS]
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            archive = posixpath.basename(path)
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                rows = []
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    rows = []
-                    with zf.open(info) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
-                        for number, line in enumerate(text, start=1):
-                            rows.append((archive, info.filename, number, line.rstrip("\r\n")))
-                            if len(rows) >= CHUNK_LINES:
-                                yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
-                                rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
+                    for number, fields in _records(zf, info.filename):
+                        rows.append((posixpath.basename(path), info.filename, number, *fields))
+                        if len(rows) >= CHUNK_LINES:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns)
 
 
-def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every line of every member of the zip archives at ``paths``, numbered from 1 per member."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
-    return files.select("path", "content").mapInPandas(_expand, LINE_SCHEMA)
+def archive_lines(spark: SparkSession, folder: str, name_start: str = "") -> DataFrame:
+    """Every record of every member of the folder's zip archives, like the landed line table.
 
+    ``name_start``, such as a month's YYYYMM, leaves other archives unread. An
+    empty field, quoted or not, is NULL. Members that are no CSV files are
+    kept, junk included, so that reports can list what the ingest skips.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{name_start}*.zip").load(folder)
+    schema = ", ".join([f"{KEYS[0]} string, {KEYS[1]} string, {KEYS[2]} bigint",
+                        *[f"{c} string" for c in TRIP_CSV_COLUMNS]])
+    fields = files.select("path", "content").mapInPandas(_expand, schema)
+    return fields.withColumns({c: F.col(c).try_cast("double") for c in COORDINATES})
 
-def lines_as_fields(lines: DataFrame) -> DataFrame:
-    """Lines split into the 13 CSV fields by position, like the landed line table.
 
-    A CSV member's header line is skipped: line 1 when it names the first
-    field. Other lines are all kept, junk included, so that reports can still
-    list what the ingest does not read.
-    """
-    names_first_field = F.regexp_replace(F.col("line"), '"', "").startswith("ride_id,")
-    is_header = F.col("member").endswith(".csv") & (F.col("line_no") == 1) & names_first_field
-    fields = F.from_csv(F.col("line"), TRIP_CSV_DDL, {"mode": "PERMISSIVE"})
-    return (lines.where(~is_header)
-            .select("archive", "member", "line_no", fields.alias("_f"))
-            .select("archive", "member", "line_no", *[F.col(f"_f.{c}").alias(c) for c in TRIP_CSV_COLUMNS]))
+def archive_months(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+    """The file months that the archives' names start with, in order: at most twelve a year."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    month = F.regexp_extract("path", r"/(\d{6})[^/]*$", 1)
+    found = files.select(month.alias("month")).where("month <> ''").distinct().collect()
+    return sorted((int(r["month"][:4]), int(r["month"][4:])) for r in found)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velodata.operators import outbox as ob
-from velodata.sinks import files
+from velodata.sinks import batch_state, files
 from velodata.sinks.messages import write_messages
 
 Publisher = Callable[[DataFrame, int], DataFrame]
@@ -43,27 +43,22 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if files.exists(spark, path) else None
 
 
-def _pending_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    done = sorted(int(n[2:]) for n in files.child_folders(spark, root)
-                  if n.startswith("b=") and files.exists(spark, f"{root}/{n}/_SUCCESS"))
-    earlier = [b for b in done if b < batch_id]
-    return spark.read.parquet(f"{root}/b={earlier[-1]:09d}") if earlier else None
-
-
 def relay_batch(batch: DataFrame, batch_id: int, state: str, publish: Publisher,
                 max_per_batch: int | None = None) -> None:
     """One relay step: take in new outbox rows, publish what is pending, record acknowledgements.
 
-    Only the pending backlog is read, never the whole outbox history. Each
+    Only the pending backlog is read, never the whole outbox history, and events of
+    unmapped types, which are never sent, stay out of it. Each
     step's outbox rows, acknowledgements and remaining backlog are written
     under its batch id, so a replayed step overwrites its own output.
     """
     spark = batch.sparkSession
-    if files.exists(spark, f"{state}/pending/b={batch_id:09d}/_SUCCESS"):
+    if batch_state.is_complete(spark, f"{state}/pending", batch_id):
         return
     batch.write.mode("overwrite").parquet(f"{state}/outbox/batch_id={batch_id}")
-    fresh = spark.read.parquet(f"{state}/outbox/batch_id={batch_id}").where(F.col("published_at").isNull())
-    before = _pending_before(spark, f"{state}/pending", batch_id)
+    fresh = spark.read.parquet(f"{state}/outbox/batch_id={batch_id}").where(
+        F.col("published_at").isNull() & ob.topic_of(F.col("event_type")).isNotNull())
+    before = batch_state.before(spark, f"{state}/pending", batch_id)
     waiting = fresh if before is None else before.unionByName(fresh)
     routed = ob.route(waiting)
     if max_per_batch is not None:
@@ -72,8 +67,7 @@ def relay_batch(batch: DataFrame, batch_id: int, state: str, publish: Publisher,
     acks_path = f"{state}/acks/batch_id={batch_id}"
     reports.select("outbox_id", "topic", "reported_at", "error").write.mode("overwrite").parquet(acks_path)
     acked = spark.read.parquet(acks_path).where(F.col("error").isNull()).select(F.col("outbox_id").alias("id"))
-    (waiting.join(acked, "id", "left_anti")
-     .write.mode("overwrite").parquet(f"{state}/pending/b={batch_id:09d}"))
+    batch_state.write(waiting.join(acked, "id", "left_anti"), f"{state}/pending", batch_id)
 
 
 def start_outbox_relay(outbox_rows: DataFrame, state: str, checkpoint: str, publish: Publisher,

@@ -23,17 +23,10 @@ from velodata.functions.columns import differs
 from velodata.functions.joins import join_small
 from velodata.operators.polls import encode_messages, latest_per_poll
 from velodata.schema import POLL_TRACKED
-from velodata.sinks import files
+from velodata.sinks import batch_state, files
 from velodata.sources.status_feed import good_poll_ids, poll_records
 
 
-def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    done = sorted(int(n[2:]) for n in files.child_folders(spark, root)
-                  if n.startswith("b=") and files.exists(spark, f"{root}/{n}/_SUCCESS"))
-    earlier = [b for b in done if b < batch_id]
-    return spark.read.parquet(f"{root}/b={earlier[-1]:09d}") if earlier else None
-
-
 def _already_sent(spark: SparkSession, sink: str, batch_id: int) -> bool:
     """A batch's messages are committed together, as one partition folder of the sink."""
     return f"batch_id={batch_id}" in files.child_folders(spark, sink)
@@ -73,14 +66,14 @@ def changes_in_batch(payloads: DataFrame, systems: DataFrame | None, stations: D
 def change_batch(batch: DataFrame, batch_id: int, state: str, sink: str) -> None:
     """Process one micro-batch of polls: publish its changes, then advance the state."""
     spark = batch.sparkSession
-    systems = _state_before(spark, f"{state}/systems", batch_id)
-    stations = _state_before(spark, f"{state}/stations", batch_id)
+    systems = batch_state.before(spark, f"{state}/systems", batch_id)
+    stations = batch_state.before(spark, f"{state}/stations", batch_id)
     emitted, next_systems, next_stations = changes_in_batch(batch, systems, stations)
     if not _already_sent(spark, sink, batch_id):
         (encode_messages(emitted).withColumn("batch_id", F.lit(batch_id))
          .write.mode("append").partitionBy("batch_id").parquet(sink))
-    next_systems.write.mode("overwrite").parquet(f"{state}/systems/b={batch_id:09d}")
-    next_stations.write.mode("overwrite").parquet(f"{state}/stations/b={batch_id:09d}")
+    batch_state.write(next_systems, f"{state}/systems", batch_id)
+    batch_state.write(next_stations, f"{state}/stations", batch_id)
 
 
 def start_status_changes(payloads: DataFrame, state: str, sink: str, checkpoint: str,
