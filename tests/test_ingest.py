@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_frames_equal, assert_matches_sql
 from velodata.plans import ingest, ingest_sql
+from velodata.schema import TRIP_COLUMNS
 from velodata.session import work_area
-from velodata.sinks import lake, versions
+from velodata.sinks import files, lake, trip_table, versions
 
 CASES = [
     (ingest.trip_month_overwrite, ingest_sql.TRIP_MONTH_OVERWRITE_SQL, ["year", "month", "ride_id"]),
@@ -37,13 +39,13 @@ def test_rerunning_a_month_changes_no_table(spark, data_dir):
     ingest.monthly_ingest_run(spark, data_dir, store, 2024, 2)
     first = {
         "lake": lake.read_lake(spark, f"{store}/lake").toPandas(),
-        "trips": versions.latest(spark, f"{store}/trips").drop("loaded_at").toPandas(),
+        "trips": trip_table.read(spark, f"{store}/trips").drop("loaded_at").toPandas(),
         "weather": versions.latest(spark, f"{store}/weather").toPandas(),
     }
     report = ingest.monthly_ingest_run(spark, data_dir, store, 2024, 2)
     assert report.counts["replaced"] == report.counts["loaded"] == report.counts["cleaned"]
     assert_frames_equal(lake.read_lake(spark, f"{store}/lake").toPandas(), first["lake"])
-    assert_frames_equal(versions.latest(spark, f"{store}/trips").drop("loaded_at").toPandas(), first["trips"])
+    assert_frames_equal(trip_table.read(spark, f"{store}/trips").drop("loaded_at").toPandas(), first["trips"])
     assert_frames_equal(versions.latest(spark, f"{store}/weather").toPandas(), first["weather"])
 
 
@@ -68,3 +70,22 @@ def test_hub_lookup_pushes_the_station_filter(spark, data_dir):
     df = ingest.station_demand_history(spark, data_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(station_id), EqualTo(station_id,5329.03)]" in plan
+
+
+def test_a_load_writes_only_the_months_it_changes(spark):
+    """Made-up rides: one moves from January to March, another is new, and February stays as it was."""
+    table = f"{work_area(spark, 'months')}/trips"
+
+    def load(*rides):
+        rows = spark.createDataFrame(rides, "ride_id string, started string").select(
+            "*", F.to_timestamp_ntz("started").alias("started_at"), F.lit("member").alias("member_casual"))
+        known = {"ride_id", "started_at", "member_casual"}
+        return ingest.load_trips(spark, rows.withColumn("ended_at", F.col("started_at")).select(
+            "*", *[F.lit(None).cast("double" if c.endswith(("lat", "lng")) else "string").alias(c)
+                   for c in TRIP_COLUMNS if c not in known | {"ended_at"}]), table)
+
+    assert load(("A", "2024-01-05 10:00:00"), ("B", "2024-02-05 10:00:00")) == {"replaced": 0, "loaded": 2}
+    assert load(("A", "2024-03-05 10:00:00"), ("C", "2024-03-06 10:00:00")) == {"replaced": 1, "loaded": 2}
+    assert {r.ride_id: r.started_at.month for r in trip_table.read(spark, table).collect()} == {"A": 3, "B": 2, "C": 3}
+    written = {m: len(files.child_folders(spark, f"{table}/{m}")) for m in files.child_folders(spark, table)}
+    assert written == {"started_month=2024-01-01": 2, "started_month=2024-02-01": 1, "started_month=2024-03-01": 1}

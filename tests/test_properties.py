@@ -29,9 +29,9 @@ ids = st.sampled_from(["a", "b", "c", "d", "e"])
 def test_merging_twice_equals_merging_once(spark, stored, batch):
     schema = "ride_id string, v int"
     s, b = spark.createDataFrame(stored, schema), spark.createDataFrame(batch, schema)
-    once, _, _ = merge.replace_by_key(s, b, ["ride_id"])
+    once = merge.replace_by_key(s, b, ["ride_id"])
     once_rows = sorted(once.collect())
-    twice, _, _ = merge.replace_by_key(spark.createDataFrame(once_rows, schema), b, ["ride_id"])
+    twice = merge.replace_by_key(spark.createDataFrame(once_rows, schema), b, ["ride_id"])
     assert sorted(twice.collect()) == once_rows
     expected = {k: v for k, v in stored}
     expected.update({k: v for k, v in batch})

@@ -101,6 +101,15 @@ def truthy_flag(field: Column) -> Column:
             .otherwise(F.lit(False)))
 
 
+def whole_json(text: Column) -> Column:
+    """The JSON value of a text as a variant; NULL when the text holds anything else besides it.
+
+    The parser stops after the first value, so the text is parsed as the
+    element of an array, which whatever follows the value then breaks.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
+
+
 def is_json_object_text(text: Column, parsed: Column) -> Column:
     """True when text parsed as JSON and its value is an object."""
-    return parsed.isNotNull() & text.rlike(r"^\s*\{")
+    return parsed.isNotNull() & text.rlike(r"^\s*\{") & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velodata.session import materialized
+
 # Largest side, in rows, that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -20,3 +22,9 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def join_computed(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``join_small`` for a side that takes work to compute: it is stored first, so counting does not repeat the work."""
+    return join_small(big, materialized(small), on, how, max_rows)

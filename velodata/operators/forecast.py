@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velodata.functions.joins import join_small
+from velodata.functions.joins import join_computed, join_small
 
 
 def _ts(text: str) -> Column:
@@ -87,7 +87,7 @@ def predict(grid: DataFrame, model: DataFrame, method: str, weather_hours: DataF
     if method == "mean_weather":
         wet = F.coalesce(F.col("precipitation_mm") > 0, F.lit(False))
         joined = join_small(joined, weather_hours.select("hour", "precipitation_mm"), "hour", "left")
-        joined = join_small(joined.withColumn("wet", wet), factors, "wet", "left")
+        joined = join_computed(joined.withColumn("wet", wet), factors, "wet", "left")
         base = base * F.coalesce(F.col("factor"), F.lit(1.0))
     return joined.select("station_id", "hour", base.cast("double").alias("predicted_departures"))
 
@@ -153,5 +153,5 @@ def fit_empty_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score_empty(rows: DataFrame, fine: DataFrame, coarse: DataFrame) -> DataFrame:
     """p_empty for each row from the fitted rates; unseen buckets fall back to coarser ones."""
-    scored = join_small(join_small(rows, fine, ["bikes_bucket", "trend"], "left"), coarse, "bikes_bucket", "left")
+    scored = join_computed(join_computed(rows, fine, ["bikes_bucket", "trend"], "left"), coarse, "bikes_bucket", "left")
     return scored.withColumn("p_empty", F.coalesce("p_fine", "p_coarse", F.lit(0.5)).cast("double"))

@@ -2,34 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def replace_by_key(stored: DataFrame | None, batch: DataFrame, key: list[str]):
+def replace_by_key(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
     """The table after deleting every stored row whose key is in the batch, then inserting the batch.
 
     The delete is never limited to a partition or month: rides re-listed by a
-    later file replace their earlier copy wherever it is. Returns the next
-    table state and an observation that, once the state is written, holds
-    ``stored``, ``kept`` and ``batch`` row counts gathered during that write.
+    later file replace their earlier copy wherever it is.
     """
-    seen = Observation()
-    counted_batch = batch.observe(seen, F.count(F.lit(1)).alias("batch"))
-    if stored is None:
-        return counted_batch, seen, None
-    before = Observation()
-    kept = (stored.observe(before, F.count(F.lit(1)).alias("stored"))
-            .join(batch.select(*key), key, "left_anti"))
-    after = Observation()
-    kept = kept.observe(after, F.count(F.lit(1)).alias("kept"))
-    return kept.unionByName(counted_batch), seen, (before, after)
-
-
-def merge_counts(seen: Observation, others) -> dict[str, int]:
-    """Rows replaced and loaded by a written merge, from the observations of ``replace_by_key``."""
-    loaded = int(seen.get.get("batch", 0))
-    if others is None:
-        return {"replaced": 0, "loaded": loaded}
-    before, after = others
-    return {"replaced": int(before.get["stored"]) - int(after.get["kept"]), "loaded": loaded}
+    return stored.join(batch.select(*key), key, "left_anti").unionByName(batch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velodata.functions.joins import join_small
+from velodata.functions.joins import join_computed
 from velodata.schema import STATUS_COUNTS, STATUS_FLAGS
 
 SNAPSHOT_COLUMNS = ["station_id", "last_reported", "observed_at", *STATUS_COUNTS, *STATUS_FLAGS,
@@ -143,7 +143,7 @@ def fill_rate_hourly(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
                         F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
     cond = ((F.col("station_id") == F.col("_sid")) & (F.col("observed_at") >= F.col("_from"))
             & (F.col("_to").isNull() | (F.col("observed_at") < F.col("_to"))))
-    matched = join_small(snapshots.select("station_id", "observed_at", "num_bikes_available"), v, cond, "left")
+    matched = join_computed(snapshots.select("station_id", "observed_at", "num_bikes_available"), v, cond, "left")
     fill = F.try_divide(F.col("num_bikes_available").cast("double"), F.nullif(F.col("capacity"), F.lit(0)))
     return (matched.groupBy("station_id", F.date_trunc("hour", "observed_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("snapshots"), F.avg("num_bikes_available").alias("avg_bikes"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodata.functions.columns import differs
-from velodata.functions.joins import join_small
+from velodata.functions.joins import join_computed
 from velodata.schema import STATION_FIELDS, STATION_TRACKED, STATUS_COUNTS, STATUS_FLAGS
 
 VERSION_COLUMNS = [*STATION_FIELDS, "valid_from", "valid_to"]
@@ -129,7 +129,7 @@ def trip_start_versions(trips: DataFrame, history: DataFrame) -> DataFrame:
     start = F.col("started_at").cast("timestamp")
     cond = ((F.col("start_station_id") == F.col("_short")) & (start >= F.col("_from"))
             & (F.col("_to").isNull() | (start < F.col("_to"))))
-    matched = join_small(trips.select("ride_id", "start_station_id", "started_at"), versions, cond, "left")
+    matched = join_computed(trips.select("ride_id", "start_station_id", "started_at"), versions, cond, "left")
     best = F.min(F.struct(F.col("station_uuid").isNull().alias("_none"), "station_uuid",
                           "capacity", "region_id"))
     return (matched.groupBy("ride_id", "start_station_id").agg(best.alias("_b"))

@@ -2,7 +2,7 @@
 table and the demand mart, with their checks and counts.
 
 A store is one folder holding ``lake/`` (trips by file month), ``trips/``
-and ``weather/`` (numbered versions) and ``mart/``. Every job is idempotent:
+(by start month), ``weather/`` (numbered versions) and ``mart/``. Every job is idempotent:
 rerunning a month replaces the same lake partition, replaces the same rides
 by id and upserts the same weather hours.
 """
@@ -10,6 +10,7 @@ by id and upserts the same weather hours.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from velodata.functions.columns import file_month_number, file_year
 from velodata.operators import quality as q
 from velodata.operators import trips as trip_ops
 from velodata.operators.demand import demand_mart, hourly_flow
-from velodata.operators.merge import merge_counts, replace_by_key
 from velodata.operators.stations import history_from_fetches
 from velodata.operators.weather import merge_weather
 from velodata.plans import common
@@ -26,7 +26,7 @@ from velodata.plans.quality import accepted_value_checks, not_null_checks
 from velodata.plans.snapshots import snapshots
 from velodata.schema import TRIP_COLUMNS
 from velodata.session import materialized, prepare, work_area
-from velodata.sinks import lake, versions
+from velodata.sinks import lake, trip_table, versions
 from velodata.sources.archives import archive_lines, archive_months
 from velodata.sources.station_feed import parsed_fetches, station_records
 from velodata.sources.tables import read_table
@@ -53,7 +53,7 @@ def month_batch(typed_lines: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def load_trips(spark: SparkSession, batch: DataFrame, table: str) -> dict[str, int]:
-    """Replace stored rides that the batch holds, then insert the batch, as a new version.
+    """Replace stored rides that the batch, a stored table, holds, and add the rest.
 
     The key and the NOT NULL columns that cleaning guarantees are checked
     before writing, and a failure stops the write. NULL bike types are kept,
@@ -65,10 +65,8 @@ def load_trips(spark: SparkSession, batch: DataFrame, table: str) -> dict[str, i
         q.key_repeats("trips_ride_id_unique", batch, ["ride_id"]),
     ])
     q.require_passing(rules, "violations", ["rule"])
-    stamped = batch.select(*TRIP_COLUMNS).withColumn("loaded_at", F.current_timestamp())
-    state, seen, others = replace_by_key(versions.latest(spark, table), stamped, ["ride_id"])
-    versions.write_next(spark, state, table)
-    return merge_counts(seen, others)
+    stamped = batch.select(*TRIP_COLUMNS).withColumn("loaded_at", F.lit(datetime.now(timezone.utc)))
+    return trip_table.replace_rides(spark, stamped, table)
 
 
 def upsert_month_weather(spark: SparkSession, responses: DataFrame, table: str, year: int, month: int) -> None:
@@ -112,7 +110,7 @@ def monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = work_area(spark, "ingest")
     for _ in range(2):
         monthly_ingest_run(spark, data_dir, store, 2024, 2)
-    return versions.latest(spark, f"{store}/trips")
+    return trip_table.read(spark, f"{store}/trips")
 
 
 def landed_months(spark: SparkSession, data_dir: str) -> list[tuple[int, int]]:
@@ -141,7 +139,7 @@ def trip_backfill_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after ingesting every file month in order."""
     store = work_area(spark, "backfill")
     backfill(spark, data_dir, store)
-    return versions.latest(spark, f"{store}/trips").select(*TRIP_COLUMNS)
+    return trip_table.read(spark, f"{store}/trips").select(*TRIP_COLUMNS)
 
 
 def trip_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +168,8 @@ def trips_replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{work_area(spark, 'trips')}/trips"
     typed = common.typed_lines(spark, data_dir)
     for y, m in [*FILE_MONTHS, (2024, 1)]:
-        load_trips(spark, month_batch(typed, y, m), table)
-    return versions.latest(spark, table).select(*TRIP_COLUMNS)
+        load_trips(spark, materialized(month_batch(typed, y, m)), table)
+    return trip_table.read(spark, table).select(*TRIP_COLUMNS)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,14 @@ TRIP_CSV_DDL = (
     "end_lng double, member_casual string"
 )
 
+# Spark DDL of the trip table.
+TRIP_TABLE_SCHEMA = (
+    "ride_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "start_station_id string, start_station_name string, end_station_id string, "
+    "end_station_name string, start_lat double, start_lng double, end_lat double, "
+    "end_lng double, member_casual string, loaded_at timestamp"
+)
+
 # Trip time format of the CSV files: zone-less, with milliseconds.
 TRIP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 

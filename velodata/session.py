@@ -14,7 +14,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     Times are UTC throughout: zone-less trip times are read and truncated as UTC
     wall-clock, and epoch report times become UTC instants. Adaptive execution
     re-plans joins from runtime sizes and coalesces small shuffle partitions.
+    Of a key repeated within a JSON object, the last value counts.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velodata.functions.columns import is_json_object_text, with_computed
+from velodata.functions.columns import is_json_object_text, whole_json, with_computed
 
 
 def _text(rec: Column, name: str) -> Column:
@@ -15,7 +15,7 @@ def _text(rec: Column, name: str) -> Column:
 
 def parsed_fetches(payloads: DataFrame) -> DataFrame:
     """Fetches with ``ok``: status 200 and a payload that parses as a JSON object."""
-    v = F.try_parse_json(F.col("payload"))
+    v = whole_json(F.col("payload"))
     with_v = with_computed(payloads, {"_v": v})
     ok = ((F.col("http_status") == 200) & F.col("payload").isNotNull()
           & is_json_object_text(F.col("payload"), F.col("_v")))

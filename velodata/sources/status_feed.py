@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velodata.functions.columns import is_json_object_text, with_computed
+from velodata.functions.columns import is_json_object_text, whole_json, with_computed
 
 
 def classified_polls(payloads: DataFrame) -> DataFrame:
     """Every poll with ``reason`` (NULL for a good poll) and its stations as a variant array."""
-    v = F.try_parse_json(F.col("payload"))
+    v = whole_json(F.col("payload"))
     stations = F.try_variant_get(F.col("_v"), "$.data.stations", "array<variant>")
     with_v = with_computed(with_computed(payloads, {"_v": v}), {"_stations": stations})
     is_object = is_json_object_text(F.col("payload"), F.col("_v"))

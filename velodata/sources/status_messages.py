@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velodata.functions.columns import is_json_object_text, truthy_flag, variant_field, with_computed
+from velodata.functions.columns import is_json_object_text, truthy_flag, variant_field, whole_json, with_computed
 from velodata.schema import STATUS_COUNTS, STATUS_FLAGS
 
 
@@ -21,7 +21,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``last_reported`` come from it (NULL when absent, null or unparsed). The
     variant ``record`` is kept for typing.
     """
-    v = F.try_parse_json(F.col("value"))
+    v = whole_json(F.col("value"))
     with_v = with_computed(messages.where(F.col("value").isNotNull()), {"_v": v})
     parsed = is_json_object_text(F.col("value"), F.col("_v"))
     record = F.when(parsed, F.col("_v"))
