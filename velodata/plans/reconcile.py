@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodata.operators import reconcile
+from velodata.operators import moves, reconcile
 from velodata.operators import stations as st
 from velodata.operators import task_status as ts
 from velodata.operators import tasks
+from velodata.operators.demand import hourly_flow
 from velodata.plans import common
-from velodata.plans.snapshots import snapshots
+from velodata.plans.snapshots import ARCHIVE_END, snapshots
 from velodata.plans.stations import history
-from velodata.session import prepare, work_area
+from velodata.session import materialized, prepare, work_area
 from velodata.sinks import versions
 from velodata.sources.tables import read_table
 
@@ -73,3 +74,10 @@ def trip_rebalancing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     effects = spark.read.parquet(f"{out}/tasks")
     effect_by_action(effects).write.parquet(f"{out}/by_action")
     return effects
+
+
+def rebalance_move_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes that crews move in the hour after the archive ends, in the order of their stops."""
+    needs = moves.station_needs(snapshots(spark, data_dir), st.current(history(spark, data_dir)),
+                                hourly_flow(common.stored_trips(spark, data_dir)), ARCHIVE_END, QUARTER[0])
+    return moves.plan_moves(materialized(needs))
