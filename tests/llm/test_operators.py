@@ -185,6 +185,26 @@ def test_near_copies_are_connected(spark, monkeypatch, block):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), x) for s, x in zip(sets, label)]
 
 
+def test_near_copies_meet_among_documents_with_shared_passages(spark):
+    # Documents made up of passages that many others share, each with a near copy.
+    rng = np.random.default_rng(11)
+    passages = [" ".join(f"p{i}w{j}" for j in range(12)) for i in range(20)]
+    texts = []
+    for i in range(400):
+        text = " ".join(passages[j] for j in rng.permutation(20)[:10])
+        texts += [text, " ".join([text, *[f"end{i}w{j}" for j in range(12)]])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = near_dedup.near_duplicates(docs, 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_sketches_rarely_lose_a_pair_at_the_threshold():
+    rng = np.random.default_rng(3)
+    for threshold in (0.8, 0.85):
+        differing = rng.binomial(near_dedup.SKETCH, (1 - threshold) / 2, 1_000_000)
+        assert (differing > near_dedup.loosest(threshold)).mean() <= 1e-5
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

@@ -7,9 +7,10 @@ same branch with a probability equal to their similarity, so similar documents
 often end in the same node and others hardly ever. Independent trees make it
 all but certain that similar documents meet in one of them.
 
-Documents that meet are first compared by sketches of one bit per minwise hash.
-Those that pass form small groups, in which the full sets are compared
-exhaustively. A group too large for one task is compared in blocks.
+All documents that meet in a node are first compared by sketches of one bit per
+minwise hash. Those that pass form small groups, in which the full sets are
+compared exhaustively. Nodes and groups too large for one task are compared in
+blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velodata.functions.joins import join_small
@@ -31,8 +32,12 @@ from velodata.llm.tables import prepare_corpus, stored, table
 DEPTH = 3
 #: Share of the pairs at the threshold that may miss each other in all trees.
 MISSED = 1e-5
-#: Bits of a sketch. Of two sketches that differ in more than LOOSE of them, the documents are not compared.
-SKETCH, LOOSE = 128, 26
+#: Bits of a sketch.
+SKETCH = 128
+#: Share of the pairs at the threshold whose sketches may differ too much. All trees use the same sketches.
+UNLIKE = 1e-6
+#: Sketches of one node in a block.
+BLOCK_SKETCHES = 2048
 #: Shingles compared in one task at a time.
 BLOCK_SHINGLES = 1_500_000
 
@@ -99,6 +104,31 @@ def trees_needed(threshold: float, depth: int = DEPTH, missed: float = MISSED) -
     return math.ceil(math.log(missed) / math.log(1 - threshold ** depth))
 
 
+def loosest(threshold: float, unlike: float = UNLIKE) -> int:
+    """Bits in which two sketches may differ, so that a pair at the threshold differs in more with probability ``unlike``."""
+    differs = (1 - threshold) / 2
+    more, bits = 1.0, -1
+    while more > unlike:
+        bits += 1
+        more -= math.comb(SKETCH, bits) * differs ** bits * (1 - differs) ** (SKETCH - bits)
+    return bits
+
+
+def sketch_links(bits: np.ndarray, ask: np.ndarray, loose: int) -> list[tuple[int, int]]:
+    """Pairs of sketches at most ``loose`` bits apart that connect the marked ones to all they belong with.
+
+    The others count as connected among themselves.
+    """
+    label, found = np.where(ask, np.arange(1, len(ask) + 1), 0), []
+    for i in np.flatnonzero(ask):
+        near = np.bitwise_count(bits ^ bits[i]).sum(axis=1) <= loose
+        for j in np.flatnonzero(near & (label != label[i])):
+            if label[i] != label[j]:
+                found.append((int(i), int(j)))
+                label[label == label[j]] = label[i]
+    return found
+
+
 def links(sets: list[np.ndarray], threshold: int, ask: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs with 100 * intersection >= threshold * union that connect all sets that such pairs connect.
 
@@ -159,6 +189,57 @@ def _sketches(k: int, trees: int):
     return run
 
 
+def _meeting_blocks(doc_id: Column, ask: Column, blocks: Column, asking: Column) -> Column:
+    """Numbers of the blocks that a member goes to, so that every marked member meets all members in some block.
+
+    All members are dealt into ``blocks`` parts and the marked ones also into
+    ``asking`` parts. A block holds one part of each kind.
+    """
+    own, marked = F.pmod(F.xxhash64(doc_id), blocks), F.pmod(F.xxhash64(doc_id, F.lit(1)), asking)
+    every = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    present = F.transform(every(asking), lambda i: own * asking + i)
+    return F.when(ask, F.array_union(present, F.transform(every(blocks), lambda i: i * asking + marked))).otherwise(present)
+
+
+def _compare_sketches(loose: int):
+    """Compare the sketches of each block; rows arrive sorted by tree, node and block."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(*(batch[c].tolist() for c in batch.columns)))
+        found = []
+        for _, block in itertools.groupby(rows, key=lambda row: row[:3]):
+            ids, ask, *bits = zip(*(row[3:] for row in block))
+            found += [(ids[i], ids[j]) for i, j in sketch_links(np.array(bits, np.int64).view(np.uint64).T, np.array(ask), loose)]
+            if len(found) >= 10_000:
+                yield pd.DataFrame(found, columns=["a", "b"])
+                found = []
+        yield pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    return run
+
+
+def _met(sets: DataFrame, loose: int) -> DataFrame:
+    """Links that connect all documents of a node whose sketches differ in ``loose`` bits or fewer.
+
+    Most members are like the first document of their node. Only the others are
+    compared with all members.
+    """
+    meeting = sets.select(F.posexplode("nodes").alias("tree", "node"), F.struct("first", "bits_a", "bits_b").alias("set"))
+    hubs = meeting.groupBy("tree", "node").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    differing = sum(F.bit_count(F.col(f"set.{c}").bitwiseXOR(F.col(f"hub.{c}"))) for c in ("bits_a", "bits_b"))
+    members = stored(meeting.join(hubs, ["tree", "node"]).select(
+        "tree", "node", "set.*", F.col("hub.first").alias("hub"), "n", (differing > loose).alias("ask")), "near-nodes")
+    # With two members, the first document has been compared with all.
+    open_ = members.where("ask and n > 2").groupBy("tree", "node").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SKETCHES).alias("asking"))
+    blocks = _meeting_blocks(F.col("first"), F.col("ask"), F.ceil(F.col("n") / BLOCK_SKETCHES), F.col("asking"))
+    others = (members.join(open_, ["tree", "node"])
+              .select("tree", "node", F.explode(blocks).alias("block"), "first", "ask", "bits_a", "bits_b")
+              .repartition("tree", "node", "block").sortWithinPartitions("tree", "node", "block")
+              .mapInPandas(_compare_sketches(loose), "a long, b long"))
+    return members.where("not ask and first != hub").select(F.col("first").alias("a"), F.col("hub").alias("b")).union(others)
+
+
 def _confirm(k: int, threshold: int):
     """Compare the documents of each block; rows arrive sorted by block."""
 
@@ -193,12 +274,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, threshold: int = 80, id_col: st
     # Equal sets are one from here on.
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("n_shingles", "bits_a", "bits_b", "nodes")]), "sets")
-    meeting = sets.select(F.posexplode("nodes").alias("tree", "node"), F.struct("first", "bits_a", "bits_b").alias("set"))
-    hubs = meeting.groupBy("tree", "node").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    differing = sum(F.bit_count(F.col(f"set.{c}").bitwiseXOR(F.col(f"hub.{c}"))) for c in ("bits_a", "bits_b"))
-    met = (meeting.join(hubs, ["tree", "node"]).where(F.col("set.first") != F.col("hub.first")).where(differing <= LOOSE)
-           .select(F.col("set.first").alias("a"), F.col("hub.first").alias("b")))
-    groups = stored(connected_components(met).join(sets.select(F.col("first").alias("node"), "n_shingles"), "node"),
+    groups = stored(connected_components(_met(sets, loosest(threshold / 100))).join(sets.select(F.col("first").alias("node"), "n_shingles"), "node"),
                     "near-groups")
     confirmed = connected_components(_confirmed_links(texts, groups, k, threshold))
     classes = sets.select("set_a", "set_b", "first").join(
