@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from velodata.llm import (bpe, credentials, exact_dedup, line_dedup, near_dedup, packing, quality, suffix_dedup, topk,
@@ -198,6 +199,33 @@ def test_near_copies_meet_among_documents_with_shared_passages(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_no_task_holds_more_than_two_blocks_of_a_loose_group(spark, monkeypatch):
+    # Pages made up on one template, too different to be near copies.
+    rng = np.random.default_rng(4)
+    texts = []
+    for i in range(100):
+        words = [f"w{j}" for j in range(100)]
+        for j in rng.choice(24, 3, replace=False):
+            words[4 * j + 2] = f"new{i}at{j}"
+        texts.append(" ".join(words))
+    confirm = near_dedup._confirm
+
+    def bounded(k, threshold):
+        run = confirm(k, threshold)
+
+        def checked(batches):
+            rows = pd.concat(batches)
+            assert rows.groupby(["component", "block"]).size().max() <= 50
+            return run(iter([rows]))
+
+        return checked
+
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    monkeypatch.setattr(near_dedup, "_confirm", bounded)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert all(r.kept for r in near_dedup.near_duplicates(docs, 3, 85).collect())
+
+
 def test_sketches_rarely_lose_a_pair_at_the_threshold():
     rng = np.random.default_rng(3)
     for threshold in (0.8, 0.85):

@@ -289,33 +289,32 @@ def _confirmed_links(texts: DataFrame, groups: DataFrame, k: int, threshold: int
     """Links confirmed on full sets, enough to connect what belongs together in every group.
 
     A large group is dealt over blocks that all hold its first document. What
-    is not connected to that one within its block is then compared with all blocks.
+    is not connected to that one within its block is then dealt into blocks of
+    its own, each of which meets every block of the group in a task of their own.
     """
-    size = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = groups.join(size, "component").select(
-        F.col("node").alias("doc_id"), "component", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
+    size = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    members = groups.join(size, "component").select(F.col("node").alias("doc_id"), "component", "n_shingles", "blocks")
 
     def compared(rows: DataFrame) -> DataFrame:
         whole = join_small(texts, rows, "doc_id")
         return (whole.repartition("component", "block").sortWithinPartitions("component", "block", F.desc("first"), "doc_id")
-                .drop("first", "blocks", "own").mapInPandas(_confirm(k, threshold), "a long, b long"))
+                .select("doc_id", "text", "component", "block", "ask").mapInPandas(_confirm(k, threshold), "a long, b long"))
 
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
     leading = F.col("doc_id") == F.col("component")
-    found = stored(compared(members.select("*", F.explode(F.when(leading, every).otherwise(F.array("own"))).alias("block"),
-                                           leading.alias("first"), F.lit(False).alias("ask"))), "near-links")
+    blocks = F.when(leading, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+    found = stored(compared(members.select("doc_id", "component", F.explode(blocks).alias("block"), leading.alias("first"),
+                                           F.lit(False).alias("ask"))), "near-links")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return found
     near = connected_components(found).select(F.col("node").alias("doc_id"), F.col("component").alias("reached"))
-    strays = large.join(near, "doc_id", "left").where(F.coalesce("reached", F.col("doc_id")) != F.col("component"))
-    asking = strays.drop("reached").select("*", F.explode(every).alias("block"), F.lit(False).alias("first"),
-                                           F.lit(True).alias("ask"))
-    present = large.join(strays.select("component").distinct(), "component", "left_semi").join(
-        strays.select("doc_id"), "doc_id", "left_anti").select(
-        "*", F.col("own").alias("block"), F.lit(False).alias("first"), F.lit(False).alias("ask"))
-    return found.union(compared(asking.unionByName(present)))
+    large = stored(large.join(near, "doc_id", "left").withColumn(
+        "ask", F.coalesce("reached", "doc_id") != F.col("component")), "near-strays")
+    strays = large.where("ask").groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("asking"))
+    meeting = _meeting_blocks(F.col("doc_id"), F.col("ask"), F.col("blocks"), F.col("asking"))
+    return found.union(compared(large.join(strays, "component").select(
+        "doc_id", "component", F.explode(meeting).alias("block"), F.lit(False).alias("first"), "ask")))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
