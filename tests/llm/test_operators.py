@@ -62,6 +62,15 @@ def test_repeated_strings_are_cut(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, sha(bytes(r.kept))) for r in rows} == want
 
 
+def test_smallest_id_keeps_a_string_whatever_order_documents_arrive_in():
+    text = " ".join(f"word{i}" for i in range(40))
+    anchors = suffix_dedup.anchor_runs(np.frombuffer(text.encode(), np.uint8))[1].view(np.int64)
+    batches = [pd.DataFrame({"doc_id": [i], "text": [text], "anchors": [anchors]}) for i in (3, 1, 2)]
+    found = pd.concat(suffix_dedup._shards(iter(batches)))
+    assert set(found.loc[found["anchor"].isna(), "doc_id"]) == {2, 3}
+    assert set(found.loc[found["anchor"].notna(), "doc_id"]) == {1}
+
+
 def test_pieces_cover_every_id_once(docs, texts, vocabulary):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary)

@@ -215,7 +215,7 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def pieces() -> Iterator[tuple]:
         for batch in batches:
-            for row in batch.sort_values("doc_id").itertuples(index=False):
+            for row in batch.itertuples(index=False):
                 data = _bytes(row.text)
                 starts, anchors = anchor_runs(data)
                 if not len(starts):
@@ -231,6 +231,8 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             yield row.doc_id, i, data[i:end + LENGTH - 1], np.maximum(starts[inner], i), anchors[inner]
 
     def judged(held: list[tuple]) -> pd.DataFrame:
+        # Documents arrive in any order; the smallest id keeps a string.
+        held = sorted(held, key=lambda piece: piece[:2])
         lengths = np.array([len(piece) for _, _, piece, _, _ in held])
         offsets = np.cumsum(lengths) - lengths
         strings = np.concatenate([np.arange(o, o + n - LENGTH + 1) for o, n in zip(offsets, lengths)])
