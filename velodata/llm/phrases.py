@@ -158,7 +158,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first, last = _adjacent(place, phrase)
         held.append((first, last))
         size += len(first)
-        if size > 8 * HELD:
+        if size > 2 * HELD:
             yield counted()
             held, size = [], 0
     if held:

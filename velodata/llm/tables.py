@@ -8,10 +8,13 @@ from velodata.session import prepare, work_area
 
 #: Documents handed to a Python worker at a time, few enough for long texts.
 BATCH_ROWS = 1000
+#: Bytes handed over at a time; a single longer text goes alone.
+BATCH_BYTES = 32 << 20
 
 
 def prepare_corpus(spark: SparkSession) -> SparkSession:
     """The session settings of all jobs, and batches small enough for long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return prepare(spark)
 
