@@ -24,16 +24,18 @@ ASSIGNED_LENGTH = 6
 # Runs are greedy, so asking for their least length in the pattern finds the same runs.
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Whole runs of at least 20 characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Whole runs of at least 20 characters that keys are made of.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
-#: Strings that look random but are known to be harmless: placeholders, plain numbers, dates, UUIDs, paths.
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|^[0-9_=/+-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-           r"|^(/?[a-z]+[-_/])+[0-9]{0,8}/?$")
+#: Strings that look random but are known to be harmless: placeholders and UUIDs.
+ALLOWED = r"(?i)example|sample|dummy|placeholder|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+#: Separators within addresses, paths and names, and the parts between them that are words, numbers or both, like ``python3``.
+SEPARATORS = "[+/_=-]"
+PLAIN_PART = "^([A-Z]?[a-z]{0,18}[0-9]{0,4}|[A-Z]{0,19}|[0-9]*)$"
 
 WINDOW = 20
-#: Least entropy of a window in bits per character, for hexadecimal strings and for all others.
-HEX_BITS, MIXED_BITS = 3.0, 3.6
+#: Least entropy of a window in bits per character, for hexadecimal strings, letters alone and all others.
+HEX_BITS, LETTER_BITS, MIXED_BITS = 3.0, 3.8, 3.6
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 _SPAN = "struct<start:int,kind:int,stop:int>"
@@ -77,7 +79,8 @@ def looks_random(string: Column, window: int = WINDOW) -> Column:
     count * log2(count) over its characters. Each step adds the arriving
     character to the counts, removes the leaving one and corrects S for these two.
     """
-    bits = F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+    bits = (F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
+            .when(string.rlike("^[A-Za-z]+$"), LETTER_BITS).otherwise(MIXED_BITS))
     largest = window * (math.log2(window) - bits) + 1e-9
     codes = F.transform(F.split(string, ""), lambda c: F.call_function("instr", F.lit(_ALPHABET), c))
     leaving = F.concat(F.array_repeat(F.lit(0), window), codes)
@@ -99,20 +102,27 @@ def looks_random(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(moves, start, step, lambda state: state["random"])
 
 
+def unusual_parts(string: Column) -> Column:
+    """What is left of a string without its separators and the plain words and numbers between them."""
+    return F.array_join(F.filter(F.split(string, SEPARATORS, -1), lambda part: ~part.rlike(PLAIN_PART)), "")
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED) -> DataFrame:
     """Add ``secret_spans``: the spans found in each text, by start and kind.
 
     A span is struct(start, kind, stop) in code points, ``stop`` excluded and
     ``kind`` counting in :data:`KINDS`. Spans of different kinds may overlap.
     ``allowed`` suppresses random-looking strings only, never the known shapes.
-    Null and empty texts have no spans.
+    Addresses, paths and names made of plain words are judged without these words,
+    so only a random part among them makes them a secret. Null and empty texts
+    have no spans, and repeated rows are judged each on their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = F.concat(
         _placed(text, ASSIGN, "assign", 2, lambda value: F.length(value) >= ASSIGNED_LENGTH),
         _placed(text, ACCESS, "access"),
         _placed(text, HEX, "hex"),
-        _placed(text, CANDIDATE, "entropy", 0, lambda s: ~s.rlike(allowed) & looks_random(s)))
+        _placed(text, CANDIDATE, "entropy", 0, lambda s: ~s.rlike(allowed) & looks_random(unusual_parts(s))))
     return docs.withColumn("secret_spans", F.array_sort(spans))
 
 
@@ -136,8 +146,13 @@ def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Put ``mask`` in place of every secret, overlapping spans as one, and keep all columns and rows."""
+    """Put ``mask`` in place of every secret, overlapping spans as one, and keep all columns and rows.
+
+    A null text stays null. The result has the columns of ``docs``, one called ``secret_spans`` included.
+    """
     text = F.col(text_col)
+    columns = docs.columns
+    docs = docs.select(F.struct("*").alias("row"), text.alias(text_col))
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -148,9 +163,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     redacted = F.aggregate("secret_spans", start, step,
                            lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return (find_secrets(docs, text_col)
-            .withColumn(text_col, F.when(F.size("secret_spans") > 0, redacted).otherwise(text))
-            .drop("secret_spans"))
+    masked = F.when(F.size("secret_spans") > 0, redacted).otherwise(text)
+    return find_secrets(docs, text_col).select(*[
+        masked.alias(name) if name == text_col else F.col("row").getField(name).alias(name) for name in columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
