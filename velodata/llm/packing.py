@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodata.llm.bpe import Vocabulary, tokenizer_path
+from velodata.llm.bpe import Encoder, Vocabulary, tokenizer_path, worker_encoder
 from velodata.llm.tables import prepare_corpus, table
 
 SEQUENCE = 2048
@@ -115,12 +115,24 @@ class Packer:
 
 
 def library_encoder(spec: bytes) -> Callable[[str], list[int]]:
-    """A function from a text to its ids, with the vocabulary of a tokenizer file."""
+    """A function from a text to its ids, with the vocabulary of a tokenizer file.
+
+    The compiled splitter gives up on about a million blanks in a row. Such
+    texts go through the streaming encoder, which needs no memory for them.
+    """
     vocabulary = Vocabulary(spec)
     special = vocabulary.special
     ranks = {token: i for i, token in enumerate(vocabulary.tokens) if i not in special.values()}
     library = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: library.encode(text, allowed_special="all")
+
+    def encode(text: str) -> list[int]:
+        try:
+            return library.encode(text, allowed_special="all")
+        except ValueError:
+            parts = worker_encoder(spec, Encoder).encode([text])
+            return np.frombuffer(b"".join(ids for _, ids in parts), "<u4").tolist()
+
+    return encode
 
 
 _WORKERS: dict[int, Callable[[str], list[int]]] = {}
