@@ -7,6 +7,8 @@ masked and is packed into sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,38 +22,60 @@ from velodata.llm.quality import score_quality
 from velodata.llm.tables import prepare_corpus, stored, table
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents, with all their columns, but for those that were judged and not kept."""
-    dropped = stored(judged.where(~F.col("kept")).select("doc_id"), "dropped")
-    return join_small(docs, dropped, "doc_id", "left_anti")
+def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that an operator keeps, with all their columns.
+
+    Ids may repeat, so rows are numbered and judged by their numbers. The
+    numbered rows are stored, since numbers given anew could differ.
+    """
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    numbered = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    dropped = stored(judge(numbered, id_col=number).where(~F.col("kept")).select(F.col("doc_id").alias(number)), "dropped")
+    return join_small(numbered, dropped, number, "left_anti").select(*docs.columns)
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null and empty texts are junk. Each row is judged on its own, repeated rows
+    alike; an empty table stays empty.
+    """
     prepare_corpus(spark)
-    return _without(docs, score_quality(docs))
+    return _kept(docs, score_quality)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
+    """One row of each group with the same text: the longest original, then the first row.
+
+    Null and empty texts equal each other. Of repeated rows one stays, and rows
+    that share an id but not their text all stay.
+    """
     prepare_corpus(spark)
-    return _without(docs, exact_duplicates(docs))
+    return _kept(docs, exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group connected by sets of five-word shingles that are 80 percent alike."""
+    """One row of each group connected by sets of five-word shingles that are 80 percent alike: the first.
+
+    Rows without words are like no other and stay.
+    """
     prepare_corpus(spark)
-    return _without(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials in their texts masked and their lengths brought up to date."""
+    """All documents, with credentials in their texts masked and their lengths brought up to date.
+
+    A null text and its length stay null.
+    """
     prepare_corpus(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' ids, cut and packed into training sequences."""
+    """The documents' token ids, cut and packed into training sequences; null texts count as empty."""
     prepare_corpus(spark)
     return pack_documents(docs, tokenizer_path())
 
