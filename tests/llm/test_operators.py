@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -260,17 +261,65 @@ def test_best_matches_with_ties_and_odd_vectors(spark):
     assert [tuple(r) for r in rows] == want
 
 
-def test_lines_stay_at_their_first_place(docs, texts):
-    seen, want = set(), {}
-    for i, text in texts.items():
-        kept = []
-        for line in (text or "").split("\n"):
-            normal = re.sub(r"\s+", " ", line.lower()).strip()
-            if len(normal.split(" ")) < line_dedup.LEAST_WORDS or normal not in seen:
-                kept.append(line)
-            seen.add(normal)
-        want[i] = "\n".join(kept)
-    rows = line_dedup.drop_repeated_lines(docs).collect()
-    assert {r.doc_id: r.text for r in rows} == want
-    for r in rows:
-        assert all(texts[r.doc_id][a:b] and "\n" not in texts[r.doc_id][a:b] for a, b in r.removed)
+def test_scores_of_large_components_are_exact(spark):
+    rng = np.random.default_rng(4)
+    for scale in (2.0 ** 20, 2.0 ** 40):
+        vectors = [(i, (rng.normal(size=6 if i % 7 else 4) * scale).tolist()) for i in range(60)]
+        vectors += [(200, [300000.0 * scale]), (201, [400000.0 * scale]), (202, [-1.0])]
+        frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+        rows = topk.top_matches(frame, k=4, query_bytes=200).collect()
+        whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors}
+        want = set()
+        for q in (i for i in whole if i % 20 == 0):
+            dots = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items()
+                          if i != q and len(v) == len(whole[q]))
+            want |= {(q, n, i, -s if -(1 << 63) <= -s < 1 << 63 else None) for n, (s, i) in enumerate(dots[:4], 1)}
+        assert {tuple(r) for r in rows} == want
+
+
+def test_repeated_passages_stay_with_the_smallest_id(spark):
+    passage = " ".join(f"Sentence {i} of a passage, which several documents hold." for i in range(6))
+    chinese = "中文的段落没有空格" * 25
+    texts = {9: f"A start. {passage} An end.", 3: f"{passage}\nMore.", 5: f"x\n{chinese}", 6: f"{chinese}\ny", 7: None,
+             8: "", 4: "Stock phrase.\nOne.", 10: "Stock phrase.\nTwo.", 11: f"{passage.upper()}\n\n{passage}"}
+    rows = [*texts.items(), (3, f"{passage}\nMore.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = line_dedup.drop_repeated_lines(docs).collect()
+    assert len(found) == len(rows)
+    want = {i: t or "" for i, t in texts.items()} | {9: "A start. An end.", 6: "y", 11: ""}
+    assert {r.doc_id: r.text for r in found} == want
+    for r in found:
+        text = texts[r.doc_id] or ""
+        assert r.text == "".join(c for i, c in enumerate(text) if not any(a <= i < b for a, b in r.removed))
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_random_strings_are_found_by_entropy(spark):
+    rng = np.random.default_rng(5)
+    letters = np.array([*"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"])
+    # Strings made up for this test: plain paths, and random ones over few or many characters.
+    plain = ["com/2019/05/quick-brown-fox-jumps", "/usr/lib/python3/dist-packages/numpy", "org/wiki/World_War_2_casualties",
+             "a/b-" * 20000 + "1"]
+    drawn = ["".join(rng.choice(letters[:size], 30)) for size in (3, 8, 16, 52, 62) for _ in range(20)]
+    docs = spark.createDataFrame([*enumerate(plain + drawn)], "doc_id long, text string")
+
+    def random(string):
+        if string in plain or re.search(credentials.PLAIN_PART, string):
+            return False
+        bits = (credentials.HEX_BITS if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string) else
+                credentials.LETTER_BITS if string.isalpha() else credentials.MIXED_BITS)
+        windows = [string[i:i + 20] for i in range(len(string) - 19)]
+        return any(-sum(w.count(c) / 20 * math.log2(w.count(c) / 20) for c in set(w)) >= bits - 1e-9 for w in windows)
+
+    found = {r.doc_id: "entropy:0:" in r.spans for r in credentials.secret_report(docs).collect()}
+    assert found == {i: random(s) for i, s in enumerate(plain + drawn)} and sum(found.values()) > 30
+
+
+def test_a_million_blanks_are_packed(spark, vocabulary):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_100_000 + "b"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, vocabulary).orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces]).tolist()
+    assert ids == Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids + [packing.END]

@@ -59,7 +59,7 @@ class WindowSet:
             if len(words) >= length:
                 for at in np.flatnonzero(seen[self._keys(words, length) >> self.shift]).tolist():
                     items = self.items.get(b" ".join(words[at:at + length]))
-                    if items:
+                    if items is not None:
                         yield at, at + length, items
 
 

@@ -83,8 +83,8 @@ def sweep_down(visited: list[tuple[int, int, list[str]]], proof: list[str]) -> l
     return proofs[::-1]
 
 
-def _visited(nodes: pd.DataFrame, done: int) -> list[tuple[int, int, list[str]]]:
-    levels = min(LEVELS, max(0, int(nodes["height"].iloc[0]) - done))
+def _visited(nodes: pd.DataFrame, done: int, levels: int) -> list[tuple[int, int, list[str]]]:
+    levels = min(levels, max(0, int(nodes["height"].iloc[0]) - done))
     return sweep_up(nodes["digest"].tolist(), levels)
 
 
@@ -93,48 +93,48 @@ def _height(n: Column) -> Column:
     return F.when(n > 1, F.length(F.bin(n - 1))).otherwise(0).cast("int")
 
 
-def _climb(done: int):
+def _climb(done: int, levels: int):
     def climb(key: tuple, nodes: pd.DataFrame) -> pd.DataFrame:
-        level, _, arrived = _visited(nodes.sort_values("at"), done)[-1]
+        level, _, arrived = _visited(nodes.sort_values("at"), done, levels)[-1]
         return pd.DataFrame({"tree": [key[0]], "at": [key[1]], "digest": [own_digest(level, arrived)],
                              "height": [nodes["height"].iloc[0]]})
 
     return climb
 
 
-def _descend(done: int):
+def _descend(done: int, levels: int):
     def descend(nodes: pd.DataFrame, root: pd.DataFrame) -> pd.DataFrame:
         nodes = nodes.sort_values("at")
-        return nodes.assign(proof=sweep_down(_visited(nodes, done), list(root["proof"].iloc[0])))
+        return nodes.assign(proof=sweep_down(_visited(nodes, done, levels), list(root["proof"].iloc[0])))
 
     return descend
 
 
-def _raise(nodes: DataFrame) -> list[DataFrame]:
+def _raise(nodes: DataFrame, levels: int) -> list[DataFrame]:
     """The nodes that enter each tier, the leaves first and the trees' roots last."""
     tiers = [nodes]
     highest = nodes.agg(F.max("height")).collect()[0][0] or 0
-    for done in range(0, highest, LEVELS):
+    for done in range(0, highest, levels):
         above = (tiers[-1].select("tree", "at", "digest", "height")
-                 .groupBy("tree", F.shiftright("at", LEVELS).alias("above")).applyInPandas(_climb(done), _NODE))
+                 .groupBy("tree", F.shiftright("at", levels).alias("above")).applyInPandas(_climb(done, levels), _NODE))
         tiers.append(stored(above, "manifest-tier"))
     return tiers
 
 
-def _lower(tiers: list[DataFrame], proofs: DataFrame) -> DataFrame:
+def _lower(tiers: list[DataFrame], proofs: DataFrame, levels: int) -> DataFrame:
     """The leaves with their proofs, given the proofs of the trees' roots: tree, at, proof."""
     for tier in range(len(tiers) - 2, -1, -1):
         nodes = tiers[tier]
         fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in nodes.schema)
-        proofs = (nodes.groupBy("tree", F.shiftright("at", LEVELS))
+        proofs = (nodes.groupBy("tree", F.shiftright("at", levels))
                   .cogroup(proofs.select("tree", "at", "proof").groupBy("tree", "at"))
-                  .applyInPandas(_descend(tier * LEVELS), f"{fields}, proof array<string>"))
+                  .applyInPandas(_descend(tier * levels, levels), f"{fields}, proof array<string>"))
         if tier:
             proofs = stored(proofs, "manifest-proofs")
     return proofs if len(tiers) > 1 else join_small(tiers[0], proofs.select("tree", "proof"), "tree")
 
 
-def merkle_proofs(leaves: DataFrame) -> DataFrame:
+def merkle_proofs(leaves: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Build the trees over ``leaves`` and prove each leaf.
 
     ``leaves`` has the columns id, lot (the group), leaf (a hexadecimal
@@ -144,7 +144,8 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
 
     Returns id, leaf, claim, subroot (the group's root), root and proof: an
     array from the leaf upwards, each step the sibling's digest after ``<`` or
-    ``>`` for its side, or empty where a node had no sibling. No leaves give no rows.
+    ``>`` for its side, or empty where a node had no sibling. No leaves give no
+    rows. A task handles subtrees of ``levels`` levels.
     """
     # The marks keep null before all texts in byte order.
     kept = stored(leaves.select(
@@ -156,18 +157,18 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
     nodes = join_small(placed, trees, "tree").select(
         "tree", (F.col("position") - F.col("first")).alias("at"), "digest", _height(F.col("n")).alias("height"),
         F.col("id").cast("string").alias("id"), "claim")
-    tiers = _raise(stored(nodes, "manifest-tier"))
+    tiers = _raise(stored(nodes, "manifest-tier"), levels)
 
     subroots = with_global_position(tiers[-1].select("tree", "digest"), ["tree"])
     top = _raise(stored(subroots.select(
         F.lit("").alias("tree"), (F.col("position") - 1).alias("at"), "digest",
-        _height(F.lit(subroots.count())).alias("height"), F.col("tree").alias("name")), "manifest-tier"))
+        _height(F.lit(subroots.count())).alias("height"), F.col("tree").alias("name")), "manifest-tier"), levels)
     root = top[-1].first()
     nothing = F.expr("cast(array() as array<string>)")
-    proved = stored(_lower(top, top[-1].select("tree", "at", nothing.alias("proof")))
+    proved = stored(_lower(top, top[-1].select("tree", "at", nothing.alias("proof")), levels)
                     .select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("at"), "proof",
                             F.col("digest").alias("subroot")), "manifest-proofs")
-    found = join_small(_lower(tiers, proved), proved.select("tree", "subroot"), "tree")
+    found = join_small(_lower(tiers, proved, levels), proved.select("tree", "subroot"), "tree")
     return found.select(F.col("id").cast(leaves.schema["id"].dataType).alias("id"), F.col("digest").alias("leaf"),
                         "claim", "subroot", F.lit(root and root["digest"]).alias("root"), "proof")
 
