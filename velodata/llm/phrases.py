@@ -30,8 +30,10 @@ LONGEST, LEAST = 5, 100
 #: Phrases listed for each language.
 LISTED = 2000
 
-#: Words or pairs that a worker holds before it hands over what it counted.
-HELD = 1 << 19
+#: Words or pairs that a worker holds before it hands over what it counted, and words whose keys it remembers.
+HELD = 1 << 17
+#: Words in a block of a relation.
+BLOCK = 1 << 19
 #: Bits of the filter that tells frequent keys; its size, 8 MB, is the same for any corpus.
 FILTER_BITS = 26
 
@@ -121,7 +123,7 @@ def _find_words(seed: int, frequent):
                 words.append(_BREAK)
                 held.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
                 size += len(words)
-                if size > HELD:
+                if size > BLOCK:
                     yield from block(held)
                     held, size = [], 0
         if held:
@@ -158,7 +160,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first, last = _adjacent(place, phrase)
         held.append((first, last))
         size += len(first)
-        if size > 2 * HELD:
+        if size > 2 * BLOCK:
             yield counted()
             held, size = [], 0
     if held:
