@@ -10,7 +10,8 @@ from velodata.session import prepare
 
 # Texts made up for the test, some of them broken on purpose.
 CASES = [('{"a": 1}', True), (' {"a": {"b": [1]}} \n', True), ('{"a": 1, "a": 2}', True), ("{}", True),
-         ('{"a": 1} trailing', False), ('{"a": 1}{"a": 2}', False), ('{"a": 1', False), ("[1]", False),
+         ('{"a": 1} trailing', False), ('{"a": 1}{"a": 2}', False), ('{"a": 1}, {"a": 2}', False), ('{"a": 1}, null', False),
+         ('{"a": 1', False), ("[1]", False),
          ('"{}"', False), ("null", False), ("", False)]
 
 

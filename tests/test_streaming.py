@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -57,32 +58,51 @@ OUTBOX = "id bigint, aggregate_type string, aggregate_id bigint, event_type stri
          "created_at timestamp, published_at timestamp"
 
 
-def test_outbox_relay_retries_failed_deliveries_and_skips_unmapped(spark):
+def _wait_for(condition, seconds=120):
+    end = time.time() + seconds
+    while not condition() and time.time() < end:
+        time.sleep(0.5)
+    assert condition()
+
+
+def test_outbox_relay_sends_failed_events_again_without_new_input(spark):
     area = tempfile.mkdtemp(prefix="velodata-relay-")
-    landing, state = f"{area}/in", f"{area}/relay"
+    landing, reports = f"{area}/in", f"{area}/reports"
     attempts = []
 
     def flaky(messages, batch_id):
-        sent = [r.outbox_id for r in messages.collect()]
+        sent = sorted(r.outbox_id for r in messages.collect())
+        rows = [(i, "rebalance.tasks", T0, "timeout" if i == 2 and not any(2 in a for a in attempts) else None) for i in sent]
         attempts.append(sent)
-        fail_now = {2} if len(attempts) == 1 else set()
-        rows = [(i, "rebalance.tasks", T0, "timeout" if i in fail_now else None) for i in sent]
-        return spark.createDataFrame(rows, "outbox_id bigint, topic string, reported_at timestamp, error string")
+        return spark.createDataFrame(rows, outbox_relay.REPORTS)
 
     def start():
-        stream = file_stream(spark, landing, OUTBOX, max_files_per_trigger=1)
-        return outbox_relay.start_outbox_relay(stream, state, f"{area}/ck", flaky, trigger={"availableNow": True})
+        return outbox_relay.start_outbox_relay(file_stream(spark, landing, OUTBOX), reports, f"{area}/ck", flaky,
+                                               retry_seconds=3, trigger={"processingTime": "1 second"})
+
+    def pending():
+        outbox = spark.read.schema(OUTBOX).parquet(landing)
+        return {r.id: r.pending for r in outbox_relay.relay_state(spark, outbox, reports).collect()}
 
     created = "rebalance_task.created"
     _land(spark, landing, [(1, "rebalance_task", 10, created, '{"station_id": "s1"}', T0, None),
                            (2, "rebalance_task", 11, created, '{"station_id": "s2"}', T0, None),
-                           (3, "rebalance_task", 12, "some.unmapped.event", "{}", T0, None)], OUTBOX)
-    _run(start())
+                           (3, "rebalance_task", 12, "some.unmapped.event", "{}", T0, None),
+                           (5, "rebalance_task", 14, created, "{}", T0, T0)], OUTBOX)
+    query = start()
+    try:
+        _wait_for(lambda: pending() == {1: False, 2: False, 3: True, 5: False})
+    finally:
+        query.stop()
+    # After a restart only what is new goes out: the rest is acknowledged.
     _land(spark, landing, [(4, "rebalance_task", 13, created, '{"station_id": "s3"}', T0, None)], OUTBOX)
-    _run(start())
-    assert sorted(attempts[0]) == [1, 2] and sorted(attempts[1]) == [2, 4]
-    pending = {r.id: r.pending for r in outbox_relay.relay_state(spark, state).collect()}
-    assert pending == {1: False, 2: False, 3: True, 4: False}
+    query = start()
+    try:
+        _wait_for(lambda: pending() == {1: False, 2: False, 3: True, 4: False, 5: False})
+    finally:
+        query.stop()
+    assert sum(2 in sent for sent in attempts) >= 2
+    assert 3 not in sum(attempts, []) and 5 not in sum(attempts, [])
 
 
 PAYLOADS = "poll_id bigint, system_id string, fetched_at timestamp, http_status int, payload string"
@@ -106,8 +126,7 @@ def test_status_change_stream_equals_the_batch_change_log(spark):
 
     def start():
         stream = file_stream(spark, landing, PAYLOADS, max_files_per_trigger=1)
-        return status_changes.start_status_changes(stream, f"{area}/state", f"{area}/out", f"{area}/ck",
-                                                   {"availableNow": True})
+        return status_changes.start_status_changes(stream, f"{area}/out", f"{area}/ck", {"availableNow": True})
 
     for rows in batches:
         _land(spark, landing, rows, PAYLOADS)

@@ -105,9 +105,14 @@ def whole_json(text: Column) -> Column:
     """The JSON value of a text as a variant; NULL when the text holds anything else besides it.
 
     The parser stops after the first value, so the text is parsed as the
-    element of an array, which whatever follows the value then breaks.
+    element of an array, which whatever follows the value then breaks or makes
+    longer than one element.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # Within an array's transform the parsed value has a name, so the text is parsed once.
+    only = F.transform(F.array(parsed), lambda values: F.when(
+        F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant")))
+    return F.get(only, F.lit(0))
 
 
 def is_json_object_text(text: Column, parsed: Column) -> Column:

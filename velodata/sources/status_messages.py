@@ -14,6 +14,10 @@ from velodata.functions.columns import is_json_object_text, truthy_flag, variant
 from velodata.schema import STATUS_COUNTS, STATUS_FLAGS
 
 
+#: Report times in epoch seconds that a timestamp, 64 bits of microseconds, can hold.
+REPORT_TIMES = (-(1 << 63) // 1_000_000 + 1, (1 << 63) // 1_000_000 - 1)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Messages with a value, redeliveries included, parsed.
 
@@ -67,7 +71,8 @@ def unusable_reason() -> Column:
     return (F.when(~F.col("parsed"), F.lit("unparseable"))
             .when(F.col("station_id").isNull(), F.lit("missing_station_id"))
             .when(F.col("last_reported").isNull(), F.lit("missing_last_reported"))
-            .when(_bad_count(), F.lit("null_count")))
+            .when(_bad_count(), F.lit("null_count"))
+            .when(~F.col("last_reported").between(*REPORT_TIMES), F.lit("impossible_last_reported")))
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
@@ -83,7 +88,9 @@ def normalize(decoded: DataFrame) -> DataFrame:
     usable = fields.where(unusable_reason().isNull())
     return usable.select(
         "partition", "offset", "station_id", "last_reported",
-        F.timestamp_seconds(F.col("last_reported")).alias("observed_at"),
+        # Filters may be reordered, so the conversion itself must not fail on what they drop.
+        F.timestamp_seconds(F.when(F.col("last_reported").between(*REPORT_TIMES), F.col("last_reported")))
+        .alias("observed_at"),
         *[_count(c).alias(c) for c in STATUS_COUNTS],
         *[_flag(c).alias(c) for c in STATUS_FLAGS],
         "arrived_at")

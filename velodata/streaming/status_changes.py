@@ -1,90 +1,108 @@
-"""The status poller as a stream: per-station change detection with kept state.
-
-Each micro-batch holds some polls. Two small state tables carry what the
-batch needs from earlier ones: the last good poll of each system, and the
-last listing (poll and tracked fields) of each station. Within a batch the
-polls are ordered by poll_id; a station is emitted when it was not in the
-system's previous good poll or a tracked field changed, exactly as the batch
-change log does over the whole archive.
-
-State is keyed and joined like any table, never gathered into one group.
-Versions of the state are named by batch id and written after the batch's
-messages, so a batch replayed after a restart finds its messages already
-sent and resumes from the state before it.
+"""The status poller as a stream: per-station change detection with keyed state.
+
+A station is emitted when it was not in its system's previous good poll or a
+tracked field changed, exactly as the batch change log does over an archive.
+
+The stations of a system are dealt into a fixed number of parts. Each good poll
+sends one row to every part, with the part's stations in it, also if there are
+none, so every part knows which poll came before. A part keeps its last good poll
+and the last listing of each of its stations. Only entries of stations that a
+poll lists are written, and a large system is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from velodata.functions.columns import differs
-from velodata.functions.joins import join_small
-from velodata.operators.polls import encode_messages, latest_per_poll
-from velodata.schema import POLL_TRACKED
-from velodata.sinks import batch_state, files
-from velodata.sources.status_feed import good_poll_ids, poll_records
-
-
-def _already_sent(spark: SparkSession, sink: str, batch_id: int) -> bool:
-    """A batch's messages are committed together, as one partition folder of the sink."""
-    return f"batch_id={batch_id}" in files.child_folders(spark, sink)
-
-
-def changes_in_batch(payloads: DataFrame, systems: DataFrame | None, stations: DataFrame | None):
-    """Emitted changes of one batch of polls, and the next system and station state."""
-    polls = good_poll_ids(payloads).select("system_id", "poll_id")
-    w_sys = Window.partitionBy("system_id").orderBy("poll_id")
-    ordered = polls.withColumn("_prev_good", F.lag("poll_id").over(w_sys))
-    if systems is not None:
-        ordered = (join_small(ordered, systems, "system_id", "left")
-                   .withColumn("_prev_good", F.coalesce("_prev_good", "last_good_poll_id")).drop("last_good_poll_id"))
-    latest = join_small(latest_per_poll(poll_records(payloads)), ordered.select("poll_id", "_prev_good"), "poll_id")
-    w_st = Window.partitionBy("system_id", "station_id").orderBy("poll_id")
-    listing = F.struct(F.col("poll_id").alias("poll_id"), *POLL_TRACKED)
-    with_prev = latest.withColumn("_prev", F.lag(listing).over(w_st))
-    if stations is not None:
-        stored = stations.select("system_id", "station_id", F.col("last").alias("_stored"))
-        with_prev = (with_prev.join(stored, ["system_id", "station_id"], "left")
-                     .withColumn("_prev", F.coalesce("_prev", "_stored")).drop("_stored"))
-    prev = F.col("_prev")
-    emitted = with_prev.where(
-        prev.isNull() | ~prev["poll_id"].eqNullSafe(F.col("_prev_good"))
-        | differs([prev[c] for c in POLL_TRACKED], [F.col(c) for c in POLL_TRACKED]))
-    last_listing = (latest.groupBy("system_id", "station_id")
-                    .agg(F.max_by(listing, F.col("poll_id")).alias("last")))
-    next_stations = last_listing if stations is None else stations.join(
-        last_listing.select("system_id", "station_id"), ["system_id", "station_id"], "left_anti"
-    ).unionByName(last_listing)
-    last_good = polls.groupBy("system_id").agg(F.max("poll_id").alias("last_good_poll_id"))
-    next_systems = last_good if systems is None else systems.join(
-        last_good.select("system_id"), "system_id", "left_anti").unionByName(last_good)
-    return emitted, next_systems, next_stations
-
-
-def change_batch(batch: DataFrame, batch_id: int, state: str, sink: str) -> None:
-    """Process one micro-batch of polls: publish its changes, then advance the state."""
-    spark = batch.sparkSession
-    systems = batch_state.before(spark, f"{state}/systems", batch_id)
-    stations = batch_state.before(spark, f"{state}/stations", batch_id)
-    emitted, next_systems, next_stations = changes_in_batch(batch, systems, stations)
-    if not _already_sent(spark, sink, batch_id):
-        (encode_messages(emitted).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").partitionBy("batch_id").parquet(sink))
-    batch_state.write(next_systems, f"{state}/systems", batch_id)
-    batch_state.write(next_stations, f"{state}/stations", batch_id)
-
-
-def start_status_changes(payloads: DataFrame, state: str, sink: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Start change detection over a stream of status poll payloads."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        change_batch(batch, batch_id, state, sink)
-
-    return (payloads.writeStream.foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from velodata.schema import POLL_TRACKED, STATUS_TOPIC
+from velodata.sources.status_feed import classified_polls
+from velodata.streaming.keyed_state import disk_backed
+
+#: Parts that the stations of a system are dealt into.
+PARTS = 8
+
+_MESSAGES = "poll_id bigint, key string, value string"
+_LISTING = f"poll_id bigint, {', '.join(f'{name} bigint' for name in POLL_TRACKED)}"
+
+
+def station_parts(payloads: DataFrame, parts: int = PARTS) -> DataFrame:
+    """One row per good poll and part: poll_id, system_id, part and its stations in the order of the payload.
+
+    Of a station listed twice in a poll, both records are there; the later one counts.
+    """
+    record = lambda rec: F.struct(
+        F.try_variant_get(rec, "$.station_id", "string").alias("station_id"),
+        *[F.try_variant_get(rec, f"$.{name}", "bigint").alias(name) for name in POLL_TRACKED],
+        F.to_json(rec).alias("record"))
+    good = classified_polls(payloads).where(F.col("reason").isNull())
+    # The one-row generator keeps the records from being taken apart again for each part.
+    listed = good.select("poll_id", "system_id", F.inline(F.array(F.struct(F.transform("_stations", record).alias("all")))))
+    numbered = listed.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    return numbered.select("poll_id", "system_id", "part", F.filter(
+        "all", lambda s: F.pmod(F.xxhash64(s["station_id"]), F.lit(parts)) == F.col("part")).alias("stations"))
+
+
+class ChangeDetector(StatefulProcessor):
+    """Compares each poll with the one before, for one part of a system's stations."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last_poll = handle.getValueState("last_poll", "poll_id bigint")
+        self.listings = handle.getMapState("listings", "station_id string", _LISTING)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = self.last_poll.get()[0] if self.last_poll.exists() else None
+        known: dict[str, tuple | None] = {}  # listings read or changed in this batch
+        touched = set()
+        for poll in sorted(rows, key=lambda row: row.poll_id):
+            if before is not None and poll.poll_id <= before:
+                continue
+            for station, record in {s["station_id"]: s for s in poll.stations if s["station_id"] is not None}.items():
+                if station not in known:
+                    held = (station,)
+                    known[station] = tuple(self.listings.getValue(held)) if self.listings.containsKey(held) else None
+                fields = tuple(record[name] for name in POLL_TRACKED)
+                if known[station] is None or known[station] != (before, *fields):
+                    yield Row(poll_id=poll.poll_id, key=station, value=record["record"])
+                known[station] = (poll.poll_id, *fields)
+                touched.add(station)
+            before = poll.poll_id
+        for station in touched:
+            self.listings.updateValue((station,), known[station])
+        if before is not None:
+            self.last_poll.update((before,))
+
+    def close(self) -> None:
+        """Nothing is held outside the state."""
+
+
+def detect_changes(payloads: DataFrame, parts: int = PARTS) -> DataFrame:
+    """The messages of a stream of status polls: poll_id, topic, key (the station) and value (its record).
+
+    Polls must arrive in the order of their ids, in batches of any size. A poll
+    that is not newer than its system's last one changes nothing.
+    """
+    changes = station_parts(payloads, parts).groupBy("system_id", "part").transformWithState(
+        ChangeDetector(), _MESSAGES, "Append", "None")
+    return changes.select("poll_id", F.lit(STATUS_TOPIC).alias("topic"), "key", "value")
+
+
+def start_status_changes(payloads: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the changes of a stream of polls.
+
+    Every batch writes one folder of the sink. A batch repeated after a restart
+    starts from the state before it and replaces its own messages.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    with disk_backed(payloads.sparkSession):
+        return (detect_changes(payloads).writeStream.foreachBatch(publish)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def read_messages(spark: SparkSession, sink: str) -> DataFrame:
