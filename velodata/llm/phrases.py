@@ -32,8 +32,10 @@ LISTED = 2000
 
 #: Words or pairs that a worker holds before it hands over what it counted, and words whose keys it remembers.
 HELD = 1 << 17
-#: Words in a block of a relation.
-BLOCK = 1 << 19
+#: Words in a block of a relation, and rows that a worker returns at a time.
+BLOCK = 1 << 16
+#: Bytes handed to a worker at a time. Its tables come on top, so this is less than for other jobs.
+BATCH_BYTES = 4 << 20
 #: Bits of the filter that tells frequent keys; its size, 8 MB, is the same for any corpus.
 FILTER_BITS = 26
 
@@ -59,6 +61,10 @@ def joined_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
 
 
+def _sliced(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (rows.slice(at, BLOCK) for at in range(0, rows.num_rows, BLOCK))
+
+
 def _count_words(seed: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
@@ -73,9 +79,9 @@ def _count_words(seed: int):
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 held.setdefault(lang, Counter()).update(words_and_breaks(text))
             if sum(map(len, held.values())) > HELD:
-                yield counted()
+                yield from _sliced(counted())
                 held = {}
-        yield counted()
+        yield from _sliced(counted())
 
     return count
 
@@ -160,11 +166,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first, last = _adjacent(place, phrase)
         held.append((first, last))
         size += len(first)
-        if size > 2 * BLOCK:
-            yield counted()
+        if size > 8 * BLOCK:
+            yield from _sliced(counted())
             held, size = [], 0
     if held:
-        yield counted()
+        yield from _sliced(counted())
 
 
 def _extend(frequent):
@@ -291,6 +297,7 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, li
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).alias("text"))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     seed = 0
     while True:
         try:
