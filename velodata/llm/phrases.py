@@ -39,6 +39,9 @@ BATCH_BYTES = 4 << 20
 #: Bits of the filter that tells frequent keys; its size, 8 MB, is the same for any corpus.
 FILTER_BITS = 26
 
+#: The part of a key by which phrases are counted at first: 40 bits.
+KEY_START = -1 << 24
+
 #: Characters that end a piece of text become this word, which no piece can hold.
 _BREAK = b"."
 _SPACED = bytes(0x0A if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 0x09 else b for b in range(256)).lower()
@@ -150,27 +153,46 @@ def _adjacent(place: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.nda
     return place[at], phrase[at], phrase[at + 1]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of longer phrases: their keys, those of both parts, and how often they occur."""
-    def counted() -> pa.RecordBatch:
-        first, last = (np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in zip(*held))
-        order = np.lexsort((last, first))
-        first, last = first[order], last[order]
-        new = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(last) != 0))[:len(first)])
-        times = np.diff(np.append(new, len(first)))
-        return pa.record_batch([joined_keys(first[new], last[new]), first[new], last[new], times],
-                               ["phrase", "first", "last", "n"])
-
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of longer phrases by the start of their keys alone: many rows, so short ones."""
     held, size = [], 0
     for place, phrase in _blocks(batches):
         _, first, last = _adjacent(place, phrase)
-        held.append((first, last))
+        held.append(joined_keys(first, last) & KEY_START)
         size += len(first)
-        if size > 8 * BLOCK:
-            yield from _sliced(counted())
+        if size > 16 * BLOCK:
+            yield from _sliced(pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["phrase", "n"]))
             held, size = [], 0
     if held:
-        yield from _sliced(counted())
+        yield from _sliced(pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["phrase", "n"]))
+
+
+def _count_pairs(likely):
+    """Counts of the longer phrases that ``likely`` holds: their keys, those of both parts, and how often they occur."""
+
+    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        first, last = (np.concatenate(parts) for parts in zip(*held))
+        order = np.lexsort((last, first))
+        first, last = first[order], last[order]
+        new = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(last) != 0))[:len(first)])
+        times = np.diff(np.append(new, len(first)))
+        return _sliced(pa.record_batch([joined_keys(first[new], last[new]), first[new], last[new], times],
+                                       ["phrase", "first", "last", "n"]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for place, phrase in _blocks(batches):
+            _, first, last = _adjacent(place, phrase)
+            kept = _holds(likely.value, joined_keys(first, last))
+            held.append((first[kept], last[kept]))
+            size += len(held[-1][0])
+            if size > 8 * BLOCK:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
+
+    return count
 
 
 def _extend(frequent):
@@ -230,7 +252,10 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     occurrences = docs.mapInArrow(_find_words(seed, spark.sparkContext.broadcast(_filter(tables[0]))), _RELATION)
     for length in range(2, longest + 1):
         occurrences = stored(occurrences, "occurrences")
-        pairs = occurrences.mapInArrow(_count_pairs, "phrase long, first long, last long, n long")
+        # Keys that start alike are counted together, so no frequent phrase is missed; the exact count comes next.
+        starts = occurrences.mapInArrow(_count_keys, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        likely = spark.sparkContext.broadcast(_filter(starts.where(F.col("n") >= least)))
+        pairs = occurrences.mapInArrow(_count_pairs(likely), "phrase long, first long, last long, n long")
         counts = pairs.groupBy("phrase").agg(F.min("first").alias("first"), F.max("first").alias("other_first"),
                                              F.min("last").alias("last"), F.max("last").alias("other_last"),
                                              F.sum("n").alias("n"))
