@@ -140,3 +140,13 @@ def test_status_change_stream_equals_the_batch_change_log(spark):
     assert all(json.loads(r.value)["station_id"] == r.key
                for r in status_changes.read_messages(spark, f"{area}/out").collect())
     assert spark.read.parquet(f"{area}/out").where(F.col("topic") != "station.status").count() == 0
+
+
+def test_report_times_beyond_a_timestamp_are_quarantined(spark, tmp_path):
+    landing, store, bad = f"{tmp_path}/in", f"{tmp_path}/snapshots", f"{tmp_path}/quarantine"
+    _land(spark, landing, [("station.status", 0, 1, "s1", _status("s1", 5, 1711641600), T0),
+                           ("station.status", 0, 2, "s1", _status("s1", 4, 1711641600_000000), T0)], MESSAGE_SCHEMA)
+    _run(snapshot_ingest.start_snapshot_ingest(file_stream(spark, landing, MESSAGE_SCHEMA), store, bad, f"{tmp_path}/ck",
+                                               {"availableNow": True}))
+    assert [r.num_bikes_available for r in snapshot_store.read_store(spark, store).collect()] == [5]
+    assert [(r.offset, r.reason) for r in spark.read.parquet(bad).collect()] == [(2, "impossible_last_reported")]
