@@ -40,7 +40,7 @@ HUB_STATION = "5329.03"
 
 @dataclass
 class IngestReport:
-    """Counts of one monthly run, gathered while writing."""
+    """Counts of one monthly run, gathered while writing: rides cleaned, replaced and loaded, and NULL bike types."""
     year: int
     month: int
     counts: dict[str, int] = field(default_factory=dict)
@@ -83,11 +83,11 @@ def load_month(spark: SparkSession, lines: DataFrame, store: str, year: int, mon
     typed = typed_trip_lines(lines, csv_only=False)
     written = Observation()
     batch = month_batch(typed.where(F.col("is_csv")), year, month).observe(
-        written, F.count(F.lit(1)).alias("cleaned"))
+        written, F.count(F.lit(1)).alias("cleaned"), F.count_if(F.col("rideable_type").isNull()).alias("null_bike_types"))
     lake.overwrite_month(batch, f"{store}/lake", year, month)
     lake.overwrite_quarantine_month(trip_ops.reject_reasons(typed), f"{store}/quarantine", year, month)
     landed = lake.read_month(spark, f"{store}/lake", year, month)
-    report = IngestReport(year, month, {"cleaned": int(written.get["cleaned"])})
+    report = IngestReport(year, month, {name: int(n) for name, n in written.get.items()})
     report.counts.update(load_trips(spark, landed, f"{store}/trips"))
     return report
 
