@@ -42,3 +42,31 @@ def test_a_failing_rule_stops_the_write(spark):
     with pytest.raises(q.ConstraintViolation, match="bad_rule: 3"):
         q.require_passing(results, "violations", ["rule"])
     q.require_passing(results.where("violations = 0"), "violations", ["rule"])
+
+
+TASK = "id bigint, station_id string, action string, bike_count int"
+EVENT = "id bigint, aggregate_type string, aggregate_id bigint, event_type string, payload string, created_at timestamp"
+VERSION = "station_id string, valid_from int, valid_to int"
+BROKEN = [
+    ("tasks_action_domain", q.task_rules, TASK, [(1, "s", "pickup", 2), (2, "s", "Pickup", 2)]),
+    ("tasks_bike_count_positive", q.task_rules, TASK, [(1, "s", "pickup", 0)]),
+    ("tasks_station_not_null", q.task_rules, TASK, [(1, None, "pickup", 1)]),
+    ("outbox_required_not_null", q.outbox_rules, EVENT, [(1, "task", 1, "created", None, None)]),
+    ("stations_valid_range", q.station_rules, VERSION, [("s", 5, 5)]),
+    ("stations_one_open", q.station_rules, VERSION, [("s", 1, None), ("s", 2, None), ("t", 1, None)]),
+    ("snapshots_key_unique", lambda: q.repeated_key_rule("snapshots_key_unique", ["station_id"]), VERSION,
+     [("s", 1, 2), ("s", 1, 3)]),
+]
+
+
+@pytest.mark.parametrize("rule,rules,schema,rows", BROKEN, ids=[b[0] for b in BROKEN])
+def test_a_row_that_breaks_a_rule_stops_its_write(spark, tmp_path, rule, rules, schema, rows):
+    with pytest.raises(Exception, match=rule):
+        q.enforced(spark.createDataFrame(rows, schema), rules()).write.parquet(str(tmp_path / "table"))
+    assert not (tmp_path / "table/_SUCCESS").exists()
+
+
+def test_rows_that_keep_the_rules_are_written_unchanged(spark, tmp_path):
+    rows = [("s", 1, 2), ("s", 2, None), (None, 1, 3)]
+    q.enforced(spark.createDataFrame(rows, VERSION), q.station_rules()).write.parquet(str(tmp_path / "table"))
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "table")).collect()} == set(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from velodata.operators import polls as poll_ops
 from velodata.sinks import snapshot_store
 from velodata.sources import status_feed
-from velodata.streaming import outbox_relay, snapshot_ingest, status_changes
+from velodata.streaming import ingest_rate, outbox_relay, snapshot_ingest, status_changes
 from velodata.streaming.sources import MESSAGE_SCHEMA, file_stream
 
 # All rows below are made up for the tests.
@@ -150,3 +150,18 @@ def test_report_times_beyond_a_timestamp_are_quarantined(spark, tmp_path):
                                                {"availableNow": True}))
     assert [r.num_bikes_available for r in snapshot_store.read_store(spark, store).collect()] == [5]
     assert [(r.offset, r.reason) for r in spark.read.parquet(bad).collect()] == [(2, "impossible_last_reported")]
+
+
+def test_ingest_rate_counts_late_records_over_a_restart(spark, tmp_path):
+    """Made-up messages: the second run brings one for the first minute, three minutes late."""
+    landing, rates = str(tmp_path / "in"), str(tmp_path / "rates")
+
+    def run(*minutes):
+        rows = [("station.status", 0, m, "s1", _status("s1", 5, 1711641600), T0.replace(minute=m)) for m in minutes]
+        _land(spark, landing, rows, MESSAGE_SCHEMA)
+        _run(ingest_rate.start_ingest_rate(file_stream(spark, landing, MESSAGE_SCHEMA), rates, str(tmp_path / "ck"),
+                                           {"availableNow": True}))
+        return sorted((r.window_start.minute, r.rows_written) for r in ingest_rate.read_rates(spark, rates).collect())
+
+    assert run(1, 1, 4) == [(1, 2), (4, 1)]
+    assert run(1, 5) == [(1, 3), (4, 1), (5, 1)]

@@ -1,16 +1,21 @@
 """Data-quality checks: each returns violation counts per rule, zero meaning pass.
 
 Files enforce no constraints, so the jobs run these before writing and stop
-when a rule fails (``require_passing``).
+when a rule fails (``require_passing``), or have the writing tasks themselves
+stop at a row that breaks a rule (``enforced``).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velodata.schema import TASK_ACTIONS
+
+OUTBOX_REQUIRED = ["id", "aggregate_type", "aggregate_id", "event_type", "payload", "created_at"]
+
 
 class ConstraintViolation(RuntimeError):
     """Raised when a check finds violations before a write."""
@@ -59,6 +64,43 @@ def extra_open_versions(name: str, versions: DataFrame) -> DataFrame:
         F.lit(name).alias("rule"), "violations")
 
 
+def task_rules() -> dict[str, Column]:
+    """What no stored rebalancing task may be, by rule."""
+    return {"tasks_action_domain": ~F.coalesce(F.col("action").isin(*TASK_ACTIONS), F.lit(False)),
+            "tasks_bike_count_positive": ~F.coalesce(F.col("bike_count") > 0, F.lit(False)),
+            "tasks_station_not_null": F.col("station_id").isNull()}
+
+
+def outbox_rules() -> dict[str, Column]:
+    return {"outbox_required_not_null": F.greatest(*[F.col(c).isNull() for c in OUTBOX_REQUIRED])}
+
+
+def station_range_rule() -> dict[str, Column]:
+    return {"stations_valid_range": F.col("valid_to") <= F.col("valid_from")}
+
+
+def station_rules() -> dict[str, Column]:
+    """What no station version may be: closed before it began, or open beside another open one."""
+    open_versions = F.count_if(F.col("valid_to").isNull()).over(Window.partitionBy("station_id"))
+    return station_range_rule() | {"stations_one_open": open_versions > 1}
+
+
+def repeated_key_rule(name: str, key: list[str]) -> dict[str, Column]:
+    return {name: F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1}
+
+
+def enforced(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """``df`` as it is, but a row that breaks a rule fails the job that writes it, naming the rule.
+
+    The check rides on the write, so it costs no second pass, and Spark never
+    commits the files of a failed write.
+    """
+    broken = F.coalesce(*[F.when(violation, F.lit(name)) for name, violation in rules.items()])
+    column = df.columns[0]
+    stop = F.raise_error(F.concat(F.lit("rule broken by a row to write: "), broken))
+    return df.withColumn(column, F.when(broken.isNull(), F.col(column)).otherwise(stop))
+
+
 def first_per_key(requests: DataFrame) -> DataFrame:
     """The first request per non-NULL idempotency key by (received_at, request_id), unvalidated."""
     columns = requests.columns

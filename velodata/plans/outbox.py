@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velodata.operators import outbox as ob
 from velodata.operators import tasks
+from velodata.operators.quality import enforced, outbox_rules, task_rules
 from velodata.session import prepare, work_area
 from velodata.sinks import files, versions
 from velodata.sources.tables import read_table
@@ -35,7 +36,7 @@ def run_intake(spark: SparkSession, requests: DataFrame, tasks_path: str, outbox
     create no task are added to ``rejects_path`` with the reason, each once.
     """
     stored = _read_or_none(spark, tasks_path)
-    tasks.intake(requests, stored).write.mode("append").parquet(tasks_path)
+    enforced(tasks.intake(requests, stored), task_rules()).write.mode("append").parquet(tasks_path)
     all_tasks = spark.read.parquet(tasks_path)
     if rejects_path is not None:
         rejects, reported = tasks.request_rejects(requests, all_tasks), _read_or_none(spark, rejects_path)
@@ -43,7 +44,7 @@ def run_intake(spark: SparkSession, requests: DataFrame, tasks_path: str, outbox
             rejects = rejects.join(reported.select("request_id"), "request_id", "left_anti")
         rejects.write.mode("append").parquet(rejects_path)
     events = tasks.created_events(all_tasks, _read_or_none(spark, outbox_path))
-    events.write.mode("append").parquet(outbox_path)
+    enforced(events, outbox_rules()).write.mode("append").parquet(outbox_path)
 
 
 def rebalance_task_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from velodata.plans.stations import history
 from velodata.schema import RIDEABLE_TYPES, RIDER_TYPES
 from velodata.sources.tables import read_table
 
-OUTBOX_REQUIRED = ["id", "aggregate_type", "aggregate_id", "event_type", "payload", "created_at"]
-
 
 def not_null_checks(trips: DataFrame, snaps: DataFrame, weather_rows: DataFrame, mart: DataFrame) -> DataFrame:
     """The twelve NOT NULL tests: five trip, two snapshot, one weather and four mart columns."""
@@ -61,15 +59,11 @@ def table_constraints(trips: DataFrame, versions: DataFrame, snaps: DataFrame, r
     return q.union_all([
         q.rule("trips_rideable_type_not_null", trips, F.col("rideable_type").isNull()),
         q.key_repeats("trips_ride_id_unique", trips, ["ride_id"]),
-        q.rule("stations_valid_range", versions, F.col("valid_to") <= F.col("valid_from")),
+        *[q.rule(name, versions, broken) for name, broken in q.station_range_rule().items()],
         q.extra_open_versions("stations_one_open", versions),
         q.key_repeats("snapshots_key_unique", snaps, ["station_id", "last_reported"]),
-        q.rule("tasks_action_domain", candidates,
-               ~F.coalesce(F.col("action").isin("pickup", "dropoff"), F.lit(False))),
-        q.rule("tasks_bike_count_positive", candidates, ~F.coalesce(F.col("bike_count") > 0, F.lit(False))),
-        q.rule("tasks_station_not_null", candidates, F.col("station_id").isNull()),
-        q.rule("outbox_required_not_null", outbox,
-               F.greatest(*[F.col(c).isNull() for c in OUTBOX_REQUIRED])),
+        *[q.rule(name, candidates, broken) for name, broken in q.task_rules().items()],
+        *[q.rule(name, outbox, broken) for name, broken in q.outbox_rules().items()],
     ])
 
 

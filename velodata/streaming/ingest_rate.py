@@ -1,10 +1,10 @@
 """Snapshot rows written per minute of arrival, counted by a stream.
 
 Counts include replays that the insert ignores: this is the consumer's
-write rate, not the table's growth. Each micro-batch writes its own counts per
-minute under its batch id, and reading adds them up. No record is too late to
-count, however far apart the partitions of a topic have drifted, and a batch
-that is replayed after a restart overwrites its counts.
+write rate, not the table's growth. The counts are the stream's own state and
+no minute is ever closed, so a record counts however late it comes: the state
+grows by one row a minute, not with the traffic. Every micro-batch stores the
+whole table, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -13,22 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velodata.sinks import batch_state
 from velodata.sources.status_messages import decode_messages, normalize
+from velodata.streaming.keyed_state import disk_backed
 
 
 def start_ingest_rate(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start counting usable records per one-minute tumbling window of ``arrived_at``."""
+    rates = (normalize(decode_messages(messages)).groupBy(F.window("arrived_at", "1 minute").alias("w"))
+             .agg(F.count(F.lit(1)).alias("rows_written")).select(F.col("w.start").alias("window_start"), "rows_written"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("arrived_at", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("rows_written"))
-        (counts.select(F.col("w.start").alias("window_start"), "rows_written")
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+    def handle(totals: DataFrame, batch_id: int) -> None:
+        batch_state.write(totals, out, batch_id)
 
-    return (normalize(decode_messages(messages)).writeStream.foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "1 minute"})).start())
+    with disk_backed(messages.sparkSession):
+        return (rates.writeStream.outputMode("complete").foreachBatch(handle)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
-def read_rates(spark: SparkSession, out: str) -> DataFrame:
-    """The count of every minute so far."""
-    return spark.read.parquet(out).groupBy("window_start").agg(F.sum("rows_written").alias("rows_written"))
+def read_rates(spark: SparkSession, out: str) -> DataFrame | None:
+    """The count of every minute so far, or None before the first batch."""
+    return batch_state.latest(spark, out)

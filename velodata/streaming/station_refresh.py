@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velodata.operators.quality import enforced, station_rules
 from velodata.operators.stations import VERSION_COLUMNS, extend_history
 from velodata.session import materialized
 from velodata.sinks import batch_state, files
@@ -28,7 +29,7 @@ def refresh_batch(payloads: DataFrame, batch_id: int, state: str) -> None:
         applied = spark.read.parquet(f"{state}/fetches").where(F.col("batch_id") < batch_id).select("fetch_id")
         payloads = payloads.join(applied, "fetch_id", "left_anti")
     payloads = materialized(payloads.dropDuplicates(["fetch_id"]))
-    merged = materialized(extend_history(history, station_records(payloads)))
+    merged = materialized(enforced(extend_history(history, station_records(payloads)), station_rules()))
     opened = merged.groupBy(F.col("opened_by").alias("fetch_id")).agg(
         F.count(F.lit(1)).alias("opened"), F.count_if("replaces").alias("closed"))
     (parsed_fetches(payloads).where("ok").select("fetch_id", "fetched_at").join(opened, "fetch_id", "left")
