@@ -22,9 +22,3 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder and its content. Only for folders the calling job created."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
