@@ -50,17 +50,35 @@ def sha(text) -> str:
     return hashlib.sha256(text if isinstance(text, bytes) else text.encode()).hexdigest()
 
 
-def test_repeated_strings_are_cut(docs, texts):
-    seen, want = set(), {}
-    for i, text in texts.items():
+def without_repeated_strings(texts) -> list[tuple[int, int, str]]:
+    """Bytes, removed bytes and digest of the rest for each text, by comparing all strings of 100 bytes."""
+    seen, found = set(), []
+    for text in texts:
         data = (text or "").encode()
         cut = np.zeros(len(data), bool)
         for p in range(len(data) - 99):
             cut[p:p + 100] |= data[p:p + 100] in seen
             seen.add(data[p:p + 100])
-        want[i] = len(data), int(cut.sum()), sha(np.frombuffer(data, np.uint8)[~cut].tobytes())
+        found.append((len(data), int(cut.sum()), sha(np.frombuffer(data, np.uint8)[~cut].tobytes())))
+    return found
+
+
+@pytest.mark.parametrize("frequent", [suffix_dedup.FREQUENT, 1])
+def test_repeated_strings_are_cut(docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", frequent)
     rows = suffix_dedup.drop_repeated_strings(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, sha(bytes(r.kept))) for r in rows} == want
+    assert {r.doc_id: (r.n_bytes, r.n_removed, sha(bytes(r.kept))) for r in rows} == dict(
+        zip(texts, without_repeated_strings(texts.values())))
+
+
+def test_one_of_several_rows_with_the_same_id_keeps_a_string(spark):
+    """Made-up rows: ids repeat with equal and with other texts, or are missing."""
+    other = PROSE[::-1]
+    rows = [(7, PROSE), (None, PROSE), (7, PROSE), (7, other), (8, other + "!"), (None, None)]
+    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or ""))
+    want = [(i, *found) for (i, _), found in zip(ordered, without_repeated_strings(text for _, text in ordered))]
+    cut = suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, sha(bytes(r.kept))) for r in cut), key=str) == sorted(want, key=str)
 
 
 def test_smallest_id_keeps_a_string_whatever_order_documents_arrive_in():

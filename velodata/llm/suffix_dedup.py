@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ GRAM = 32
 SHARD = 1 << 21
 #: Segments of other shards that are merged at a time.
 MERGED = 8192
+#: Segments of one anchor that a single task merges; strings under a more frequent anchor are dealt out one by one.
+FREQUENT = 16384
 #: Rows about documents that are sent to every task at most; more are joined by shuffling.
 SMALL = 400_000
 
@@ -300,6 +303,40 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield merge_segments(held)
 
 
+def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A digest of each string of the segments, with its place."""
+    for batch in batches:
+        for at in range(0, len(batch), MERGED):
+            rows = batch.iloc[at:at + MERGED]
+            places = [(row.doc_id, row.start + i, xxhash.xxh3_128_digest(row.segment[i:i + LENGTH]))
+                      for row in rows.itertuples(index=False) for i in range(len(row.segment) - LENGTH + 1)]
+            yield pd.DataFrame(places, columns=["doc_id", "start", "digest"])
+
+
+def _repeated_strings(segments: DataFrame) -> DataFrame:
+    """Spans of the strings that also start earlier, for anchors with too many segments for one task.
+
+    Such an anchor is a common line with different text around it, so most of its
+    strings differ. Dealt out by their digests, they are spread over all tasks, and
+    a string that many documents share is reduced before it is shuffled.
+    """
+    strings = stored(segments.select("doc_id", "start", "segment").mapInPandas(
+        _strings, "doc_id long, start long, digest binary"), "strings")
+    place = F.struct("doc_id", "start")
+    first = strings.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    later = join_small(strings, stored(first.select("digest", "first"), "first-strings"), "digest").where(place > F.col("first"))
+    return later.select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame | None:
+    """``docs`` with a number in place of each id, in the order of the ids, if ids repeat or are missing; else None."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return None
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    return stored(ordered.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text"), "numbered")
+
+
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut out every byte that lies in a string of LENGTH bytes which also starts earlier.
 
@@ -308,17 +345,35 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     them. Returns one row per input row: doc_id, n_bytes, n_removed, removed
     (maximal spans struct(start, stop) in bytes) and kept (the remaining bytes;
     a cut may fall inside a character). Null texts are empty, and texts shorter
-    than LENGTH stay whole. Rows that repeat an id are cut at the same places.
+    than LENGTH stay whole. Rows that repeat an id count as documents of their
+    own, in the order of their texts, so one of several equal rows keeps its
+    text. Rows without an id come last.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    numbered = _one_row_per_id(texts)
+    if numbered is None:
+        return _without_repeats(texts)
+    cut = _without_repeats(numbered.select(F.col("number").alias("doc_id"), "text"))
+    ids = numbered.select("number", F.col("doc_id").alias("id"))
+    return cut.join(ids, cut["doc_id"] == ids["number"]).select(F.col("id").alias("doc_id"), *cut.columns[1:])
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """What :func:`drop_repeated_strings` returns, for unique ids."""
     buckets = 8 * texts.rdd.getNumPartitions()
     pairs = texts.mapInPandas(_anchors(buckets), "bucket long, anchors binary, docs binary, known binary")
     repeated = pairs.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_repeated, "doc_id long, anchor long")
     asked = stored(repeated.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "anchors")
     judged = stored(join_small(texts, asked, "doc_id", max_rows=SMALL).mapInPandas(
         _shards, "doc_id long, start long, stop long, anchor long, segment binary"), "segments")
-    across = judged.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+    segments = judged.where("anchor is not null")
+    frequent = stored(segments.groupBy("anchor").count().where(F.col("count") > FREQUENT).select("anchor"), "frequent-anchors")
+    split = not frequent.isEmpty()
+    others = join_small(segments, frequent, "anchor", "left_anti") if split else segments
+    across = others.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         _merged, "doc_id long, start long, stop long")
+    if split:
+        across = across.union(_repeated_strings(join_small(segments, frequent, "anchor", "left_semi")))
     spans = stored(judged.where("anchor is null").select("doc_id", "start", "stop").union(across)
                    .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")), "repeats")
     return join_small(texts, spans, "doc_id", "left", SMALL).select("doc_id", *_cut(F.col("text").cast("binary"), F.col("spans")))
