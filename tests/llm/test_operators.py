@@ -123,7 +123,7 @@ def test_level_with_the_smallest_sum_of_squares():
         assert squares(packer.choose(n)) == min(map(squares, allowed))
 
 
-@pytest.mark.parametrize("max_words", [url_filter.MAX_WORDS, 0])
+@pytest.mark.parametrize("max_words", [url_filter.MAX_WORDS, 6])  # one group of hosts, and several
 def test_every_host_is_answered_exactly(spark, max_words):
     urls = [f"http://H{i}.example.net/en/{i}?q#f" for i in range(800)] + [None, "", "no url", "https://x.org", "a://b.org/",
             "http://example.org/es/1", "http://m.example.org/en/12", "http://example.com/de/", "http://badexample.org/es/"]
@@ -137,6 +137,29 @@ def test_every_host_is_answered_exactly(spark, max_words):
         ("example.com", "/de/", "com/de/", "block"), ("badexample.org", "/es/", "org/", "allow")]
 
 
+def test_verdicts_equal_plain_rules_and_a_set_of_hosts(spark):
+    hosts = ["org", "ORG", "a.org", "example.org", "www.Example.org", "notexample.org", "com", "x.com", "com.x", "É.com", ""]
+    paths = ["", "/", "/es/", "/es", "/en/1", "/en/2", "/en/12?x=/es/", "/fr/a", "/de/#b", "?/de/", "#/fr/", "/DE/", "//x://y/"]
+    urls = [f"http://{host}{path}" for host in hosts for path in paths]
+    listed = {"x.com", "a.org", "notexample.org"}
+
+    def judged(url):
+        rest = url.split("://", 1)[1]
+        host = re.split("[/?#]", rest, maxsplit=1)[0]
+        path = re.split("[?#]", rest[len(host):], maxsplit=1)[0]
+        host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
+        fitting = [rule for rule in url_filter.RULES
+                   if (host == rule.host or host.endswith("." + rule.host)) and path.startswith(rule.path)]
+        if fitting:
+            longest = max(fitting, key=lambda rule: len(rule.host + rule.path))
+            return host, path, longest.host + longest.path, longest.verdict
+        return host, path, None, "block" if host in listed else "allow"
+
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    rows = url_filter.judge_urls(pages, spark.createDataFrame([(h,) for h in listed], "key string")).collect()
+    assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {i: judged(u) for i, u in enumerate(urls)}
+
+
 def test_classifier_tells_junk_on_held_out_labels(spark, small_dir):
     scored = quality.score_quality(spark.read.parquet(os.path.join(small_dir, "documents.parquet")))
     labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet"))

@@ -9,6 +9,7 @@ host is listed exactly if the first level that does not know it is an even one.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,22 +98,15 @@ class Cascade(NamedTuple):
         return answer
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame, bits_per_key: int = BITS_PER_KEY,
-                  max_words: int = MAX_WORDS) -> Cascade | None:
-    """Encode ``listed`` so that every key of ``universe`` is answered exactly.
+def build_cascade(everything: DataFrame, inside: DataFrame) -> Cascade:
+    """Encode the keys ``inside`` so that each key of ``everything`` is answered exactly.
 
-    Both tables hold a column ``key``. Returns None if a level would outgrow
-    ``max_words``: such a list is better joined.
+    Both are stored tables of distinct keys in a column ``key``.
     """
-    everything = stored(universe.select("key").union(listed.select("key")).where("key is not null").distinct(), "url-keys")
-    inside = stored(listed.select("key").where("key is not null").distinct(), "url-listed")
-    outside = everything.join(inside, "key", "left_anti")
+    encoded, other = inside, everything.join(inside, "key", "left_anti")
     sizes, filters = [], []
-    encoded, other = inside, outside
     while (n := encoded.count()) > 0:
-        level, words = len(sizes) + 1, -(-n * bits_per_key // 64)
-        if words > max_words:
-            return None
+        level, words = len(sizes) + 1, -(-n * BITS_PER_KEY // 64)
         sizes.append(words)
         filters.append(stored(_filter_words(encoded, level, words), f"url-filter-{level}"))
         wrong = stored(other.where(_known(F.col("key"), level, words, filters[-1].scalar())), f"url-wrong-{level}")
@@ -120,6 +114,35 @@ def build_cascade(universe: DataFrame, listed: DataFrame, bits_per_key: int = BI
     return Cascade(tuple(sizes), tuple(filters))
 
 
+def groups_of_keys(listed: int, others: int, max_words: int) -> int:
+    """Groups to deal the keys into, so that no filter outgrows ``max_words``.
+
+    The second level encodes the false positives among the other keys, of which
+    there are less than one in a hundred; twice that leaves room for chance.
+    """
+    return max(1, -(-max(listed, others // 50) * BITS_PER_KEY // (64 * max_words)))
+
+
+def mark_listed(rows: DataFrame, key_col: str, listed: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+    """Add ``listed``: whether the key of a row is among the keys of ``listed``, a table with a column ``key``.
+
+    Keys are dealt by hash into as many groups as the largest filter allows. Each
+    group has a cascade of its own, and its rows are marked in a scan of their own.
+    """
+    inside = stored(listed.select("key").where("key is not null").distinct(), "url-listed")
+    everything = stored(rows.select(F.col(key_col).alias("key")).union(inside).where("key is not null").distinct(), "url-keys")
+    n = inside.count()
+    groups = groups_of_keys(n, everything.count() - n, max_words)
+    if groups == 1:
+        return rows.withColumn("listed", build_cascade(everything, inside).holds(F.col(key_col)))
+    rows, marked = stored(rows, "url-rows"), []
+    for group in range(groups):
+        own = lambda key: F.pmod(F.xxhash64(key), F.lit(groups)) == group
+        cascade = build_cascade(everything.where(own("key")), inside.where(own("key")))
+        marked.append(rows.where(own(key_col)).withColumn("listed", cascade.holds(F.col(key_col))))
+    return reduce(DataFrame.union, marked)
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "page_id",
                url_col: str = "url", max_words: int = MAX_WORDS) -> DataFrame:
     """Allow or block every page: by the longest rule that fits, else by whether its host is listed.
@@ -127,16 +150,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RU
     ``listed`` holds hosts in a column ``key``. Returns page_id, host, path,
     rule, verdict and listed, one row per input row. A null url or one without
     ``://`` has an empty host and path, fits no rule and is allowed unless the
-    empty host is listed. A list too long for the filters is joined instead.
+    empty host is listed.
     """
     parts = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
                          path_of(F.col(url_col)).alias("path"))
-    cascade = build_cascade(parts.select(F.col("host").alias("key")), listed, max_words=max_words)
-    if cascade is None:
-        marked = parts.join(listed.select(F.col("key").alias("host"), F.lit(True).alias("listed")).distinct(),
-                            "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
-    else:
-        marked = parts.withColumn("listed", cascade.holds(F.col("host")))
+    marked = mark_listed(parts, "host", listed, max_words)
     ruled = marked.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("listed"), "block").otherwise("allow"))
     return ruled.select("page_id", "host", "path", F.col("_rule.rule").alias("rule"), verdict.alias("verdict"), "listed")
