@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from velodata.operators import polls as poll_ops
 from velodata.sinks import snapshot_store
 from velodata.sources import status_feed
-from velodata.streaming import ingest_rate, outbox_relay, snapshot_ingest, status_changes
+from velodata.streaming import ingest_rate, outbox_relay, snapshot_ingest, station_risk, status_changes
 from velodata.streaming.sources import MESSAGE_SCHEMA, file_stream
 
 # All rows below are made up for the tests.
@@ -165,3 +165,22 @@ def test_ingest_rate_counts_late_records_over_a_restart(spark, tmp_path):
 
     assert run(1, 1, 4) == [(1, 2), (4, 1)]
     assert run(1, 5) == [(1, 3), (4, 1), (5, 1)]
+
+
+def test_live_ranking_counts_late_records_and_ignores_replays(spark, tmp_path):
+    """Made-up messages: reports at 16:00, 16:10 and 16:20; the one in the middle arrives last, over a restart."""
+    landing, rates = str(tmp_path / "in"), str(tmp_path / "rates")
+    offsets = iter(range(100))
+
+    def run(*reports):
+        rows = [("station.status", 0, next(offsets), s, _status(s, bikes, int(T0.timestamp()) + 60 * minute), T0)
+                for s, minute, bikes in reports]
+        _land(spark, landing, rows, MESSAGE_SCHEMA)
+        _run(station_risk.start_station_risk(file_stream(spark, landing, MESSAGE_SCHEMA), rates, str(tmp_path / "ck"),
+                                             "2024-03-28 16:20:00", trigger={"availableNow": True}))
+        return [tuple(r) for r in station_risk.read_ranking(spark, rates).collect()]
+
+    # Reports 30 minutes before the instant, or after it, lie outside the window.
+    assert run(("s1", 0, 9), ("s1", 20, 6), ("s2", 5, 1), ("s2", -10, 8), ("s2", 21, 0)) == [
+        ("s1", 6, -0.1, 60.0), ("s2", 1, None, None)]
+    assert run(("s1", 10, 3), ("s1", 20, 0)) == [("s1", 6, -0.2, 30.0), ("s2", 1, None, None)]

@@ -10,6 +10,13 @@ def _instant(text: str):
     return F.lit(text).cast("timestamp")
 
 
+def within_window(snapshots: DataFrame, as_of: str, window_minutes: int) -> DataFrame:
+    """Snapshots observed in (as_of - window, as_of]."""
+    end = _instant(as_of)
+    start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes))
+    return snapshots.where((F.col("observed_at") > start) & (F.col("observed_at") <= end))
+
+
 def drain_rates(snapshots: DataFrame, as_of: str, window_minutes: int = 30) -> DataFrame:
     """Per station over (as_of - window, as_of]: latest bikes, drain per minute, minutes to empty.
 
@@ -17,9 +24,7 @@ def drain_rates(snapshots: DataFrame, as_of: str, window_minutes: int = 30) -> D
     drain is the sum of the negative deltas over the window length, so it is
     negative, and NULL when bikes never fell; minutes to empty is then NULL.
     """
-    end = _instant(as_of)
-    start = end - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(window_minutes))
-    recent = snapshots.where((F.col("observed_at") > start) & (F.col("observed_at") <= end))
+    recent = within_window(snapshots, as_of, window_minutes)
     w = Window.partitionBy("station_id").orderBy("observed_at")
     delta = F.col("num_bikes_available") - F.lag("num_bikes_available").over(w)
     per = (recent.select("station_id", "observed_at", "num_bikes_available", delta.alias("delta"))
@@ -32,17 +37,21 @@ def drain_rates(snapshots: DataFrame, as_of: str, window_minutes: int = 30) -> D
         F.try_divide(F.col("bikes_now").cast("double"), -drain).alias("minutes_to_empty"))
 
 
-def minutes_to_empty(snapshots: DataFrame, as_of: str, top: int = 50,
-                     window_minutes: int = 30) -> DataFrame:
+def soonest_empty(rates: DataFrame, top: int = 50) -> DataFrame:
     """The ``top`` stations soonest to run empty, NULLs last, ties by station id.
 
     Planned as a per-partition top-k merged once, not a global sort.
     """
-    rates = drain_rates(snapshots, as_of, window_minutes)
     return rates.orderBy(F.col("minutes_to_empty").asc_nulls_last(),
                          F.col("station_id").asc()).limit(top)
 
 
+def minutes_to_empty(snapshots: DataFrame, as_of: str, top: int = 50,
+                     window_minutes: int = 30) -> DataFrame:
+    """The ``top`` stations soonest to run empty at their drain rate over the window before ``as_of``."""
+    return soonest_empty(drain_rates(snapshots, as_of, window_minutes), top)
+
+
 def dropoff_proposals(ranking: DataFrame, as_of: str, horizon_minutes: int = 60) -> DataFrame:
     """Proposed dropoff tasks for ranked stations that run empty within the horizon.
 
