@@ -7,10 +7,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from velodata.llm import decontamination, manifest, phrases
+from velodata.llm.tables import stored
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu".split()
 
@@ -132,3 +134,12 @@ def test_proofs_lead_to_the_root(spark, levels):
 def test_row_digests_tell_null_from_text(spark):
     row = spark.createDataFrame([(7, None, "-", "é")], "a long, b string, c string, d string")
     assert row.select(manifest.row_digest(*map(F.col, "abcd"))).first()[0] == sha("1:7-1:-2:é")
+
+
+def test_relations_of_long_blocks_are_stored_in_small_row_groups(spark):
+    """A reader unpacks a whole row group in each task, so its size must not follow that of a task's input."""
+    blocks = spark.range(0, 2000, 1, 1).selectExpr("transform(sequence(1, 4096), x -> xxhash64(id, x)) as phrase")
+    path = stored(blocks, "blocks", phrases.GROUP_BYTES).inputFiles()[0]
+    groups = pq.ParquetFile(path.removeprefix("file:")).metadata
+    assert groups.num_rows == 2000
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) < 2 * phrases.GROUP_BYTES

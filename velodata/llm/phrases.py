@@ -32,8 +32,12 @@ LISTED = 2000
 
 #: Words or pairs that a worker holds before it hands over what it counted, and words whose keys it remembers.
 HELD = 1 << 17
-#: Words in a block of a relation, and rows that a worker returns at a time.
-BLOCK = 1 << 16
+#: Words in a block of a relation. A reader holds many blocks at once, and a page of a file a hundred or more.
+BLOCK = 1 << 12
+#: Bytes of a row group of a relation. Reading unpacks a whole group in each task, to several times its size.
+GROUP_BYTES = 8 << 20
+#: Rows that a worker returns at a time.
+SLICE = 1 << 16
 #: Bytes handed to a worker at a time. Its tables come on top, so this is less than for other jobs.
 BATCH_BYTES = 4 << 20
 #: Bits of the filter that tells frequent keys; its size, 8 MB, is the same for any corpus.
@@ -65,7 +69,7 @@ def joined_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _sliced(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (rows.slice(at, BLOCK) for at in range(0, rows.num_rows, BLOCK))
+    return (rows.slice(at, SLICE) for at in range(0, rows.num_rows, SLICE))
 
 
 def _count_words(seed: int):
@@ -160,7 +164,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first, last = _adjacent(place, phrase)
         held.append(joined_keys(first, last) & KEY_START)
         size += len(first)
-        if size > 16 * BLOCK:
+        if size > 16 * SLICE:
             yield from _sliced(pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["phrase", "n"]))
             held, size = [], 0
     if held:
@@ -186,7 +190,7 @@ def _count_pairs(likely):
             kept = _holds(likely.value, joined_keys(first, last))
             held.append((first[kept], last[kept]))
             size += len(held[-1][0])
-            if size > 8 * BLOCK:
+            if size > 8 * SLICE:
                 yield from counted(held)
                 held, size = [], 0
         if held:
@@ -251,7 +255,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     tables = [_checked(counts, (F.col("w") != F.col("other")) | (F.col("phrase") == 0), least).select("w.lang", "phrase", "w.word", "n")]
     occurrences = docs.mapInArrow(_find_words(seed, spark.sparkContext.broadcast(_filter(tables[0]))), _RELATION)
     for length in range(2, longest + 1):
-        occurrences = stored(occurrences, "occurrences")
+        occurrences = stored(occurrences, "occurrences", GROUP_BYTES)
         # Keys that start alike are counted together, so no frequent phrase is missed; the exact count comes next.
         starts = occurrences.mapInArrow(_count_keys, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
         likely = spark.sparkContext.broadcast(_filter(starts.where(F.col("n") >= least)))

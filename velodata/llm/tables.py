@@ -24,12 +24,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     A result used several times is computed once, and a lost executor costs a
-    re-read instead of a recomputation.
+    re-read instead of a recomputation. ``group_bytes`` makes the row groups of
+    the files smaller than usual, for rows so long that a batch of them is large.
     """
     path = work_area(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write if group_bytes is None else df.write.option("parquet.block.size", group_bytes)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
