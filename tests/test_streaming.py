@@ -142,6 +142,14 @@ def test_status_change_stream_equals_the_batch_change_log(spark):
     assert spark.read.parquet(f"{area}/out").where(F.col("topic") != "station.status").count() == 0
 
 
+def test_polls_of_one_file_are_parsed_by_several_tasks(spark):
+    polls = spark.createDataFrame([_poll(n, [("s1", n, 0, n)]) for n in range(1, 41)], PAYLOADS).coalesce(1)
+    parts = status_changes.station_parts(polls, 2)
+    assert parts.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert sorted((r.poll_id, r.n) for r in parts.groupBy("poll_id").agg(F.sum(F.size("stations")).alias("n")).collect()) == [
+        (n, 1) for n in range(1, 41)]
+
+
 def test_report_times_beyond_a_timestamp_are_quarantined(spark, tmp_path):
     landing, store, bad = f"{tmp_path}/in", f"{tmp_path}/snapshots", f"{tmp_path}/quarantine"
     _land(spark, landing, [("station.status", 0, 1, "s1", _status("s1", 5, 1711641600), T0),

@@ -22,8 +22,8 @@ from velodata.schema import POLL_TRACKED, STATUS_TOPIC
 from velodata.sources.status_feed import classified_polls
 from velodata.streaming.keyed_state import disk_backed
 
-#: Parts that the stations of a system are dealt into.
-PARTS = 8
+#: Parts that the stations of a system are dealt into: several for each core, so that the cores get like shares.
+PARTS = 32
 
 _MESSAGES = "poll_id bigint, key string, value string"
 _LISTING = f"poll_id bigint, {', '.join(f'{name} bigint' for name in POLL_TRACKED)}"
@@ -33,17 +33,19 @@ def station_parts(payloads: DataFrame, parts: int = PARTS) -> DataFrame:
     """One row per good poll and part: poll_id, system_id, part and its stations in the order of the payload.
 
     Of a station listed twice in a poll, both records are there; the later one counts.
+    Polls are long and arrive many to a file, so they are dealt to all cores before they are parsed.
     """
+    station = lambda rec: F.try_variant_get(rec, "$.station_id", "string")
     record = lambda rec: F.struct(
-        F.try_variant_get(rec, "$.station_id", "string").alias("station_id"),
+        station(rec).alias("station_id"),
         *[F.try_variant_get(rec, f"$.{name}", "bigint").alias(name) for name in POLL_TRACKED],
-        F.to_json(rec).alias("record"))
-    good = classified_polls(payloads).where(F.col("reason").isNull())
+        F.to_json(rec).alias("record"), F.pmod(F.xxhash64(station(rec)), F.lit(parts)).alias("part"))
+    spread = payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism)
+    good = classified_polls(spread).where(F.col("reason").isNull())
     # The one-row generator keeps the records from being taken apart again for each part.
     listed = good.select("poll_id", "system_id", F.inline(F.array(F.struct(F.transform("_stations", record).alias("all")))))
-    numbered = listed.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    return numbered.select("poll_id", "system_id", "part", F.filter(
-        "all", lambda s: F.pmod(F.xxhash64(s["station_id"]), F.lit(parts)) == F.col("part")).alias("stations"))
+    of_part = lambda part: F.struct(part.alias("part"), F.filter("all", lambda s: s["part"] == part).alias("stations"))
+    return listed.select("poll_id", "system_id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), of_part)))
 
 
 class ChangeDetector(StatefulProcessor):
@@ -60,13 +62,13 @@ class ChangeDetector(StatefulProcessor):
         for poll in sorted(rows, key=lambda row: row.poll_id):
             if before is not None and poll.poll_id <= before:
                 continue
-            for station, record in {s["station_id"]: s for s in poll.stations if s["station_id"] is not None}.items():
+            for station, listed in {s["station_id"]: s for s in poll.stations if s["station_id"] is not None}.items():
+                _, *fields, record, _ = listed.values()
                 if station not in known:
                     held = (station,)
                     known[station] = tuple(self.listings.getValue(held)) if self.listings.containsKey(held) else None
-                fields = tuple(record[name] for name in POLL_TRACKED)
                 if known[station] is None or known[station] != (before, *fields):
-                    yield Row(poll_id=poll.poll_id, key=station, value=record["record"])
+                    yield Row(poll_id=poll.poll_id, key=station, value=record)
                 known[station] = (poll.poll_id, *fields)
                 touched.add(station)
             before = poll.poll_id
