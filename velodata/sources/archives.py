@@ -14,7 +14,7 @@ import posixpath
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,12 @@ COORDINATES = ["start_lat", "start_lng", "end_lat", "end_lng"]
 CHUNK_LINES = 50_000
 
 
+def _chunk(rows: list[tuple]) -> pa.RecordBatch:
+    names = [*KEYS, *TRIP_CSV_COLUMNS]
+    return pa.record_batch([pa.array(column, pa.int64() if name == "line_no" else pa.string())
+                            for name, column in zip(names, zip(*rows))], names)
+
+
 def _records(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, list[str | None]]]:
     """Numbered records of a member, with exactly 13 fields; its header is number 1 and left out."""
     width = len(TRIP_CSV_COLUMNS)
@@ -36,13 +42,13 @@ def _records(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, list[
             yield number, [f or None for f in fields[:width]] + [None] * (width - len(fields))
 
 
-def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # A field may be as long as its member.
     csv.field_size_limit(2 ** 31 - 1)
-    columns = [*KEYS, *TRIP_CSV_COLUMNS]
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            # Read in place: an archive is large, and a copy would double what the task holds.
+            with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                 rows = []
                 for info in zf.infolist():
                     if info.is_dir():
@@ -50,10 +56,10 @@ def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for number, fields in _records(zf, info.filename):
                         rows.append((posixpath.basename(path), info.filename, number, *fields))
                         if len(rows) >= CHUNK_LINES:
-                            yield pd.DataFrame(rows, columns=columns)
+                            yield _chunk(rows)
                             rows = []
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield _chunk(rows)
 
 
 def archive_lines(spark: SparkSession, folder: str, name_start: str = "") -> DataFrame:
@@ -66,7 +72,7 @@ def archive_lines(spark: SparkSession, folder: str, name_start: str = "") -> Dat
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"{name_start}*.zip").load(folder)
     schema = ", ".join([f"{KEYS[0]} string, {KEYS[1]} string, {KEYS[2]} bigint",
                         *[f"{c} string" for c in TRIP_CSV_COLUMNS]])
-    fields = files.select("path", "content").mapInPandas(_expand, schema)
+    fields = files.select("path", "content").mapInArrow(_expand, schema)
     return fields.withColumns({c: F.col(c).try_cast("double") for c in COORDINATES})
 
 
