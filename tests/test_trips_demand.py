@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
+from velodata.functions.columns import strict_trip_time
 from velodata.plans import demand, demand_sql, trips, trips_sql
 
 CASES = [
@@ -42,3 +44,12 @@ def test_matches_reference_sql(spark, data_dir, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES[:15], ids=[c[0].__name__ for c in CASES[:15]])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql, key):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql, key)
+
+
+def test_trip_times_must_have_exactly_their_form(spark):
+    good = ["2024-02-29 23:59:59.999", "0001-01-01 00:00:00.000"]
+    bad = ["2023-02-29 01:00:00.000", "2024-01-01 24:00:00.000", "2024-01-01 00:00:60.000", "2024-01-01 00:00:00.00",
+           "2024-01-01 00:00:00.000\n", " 2024-01-01 00:00:00.000", "2024-01-01T00:00:00.000", "2024-01-01", ""]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
+    parsed = rows.select("text", strict_trip_time(F.col("text")).cast("string").alias("time")).where("time is not null")
+    assert sorted(map(tuple, parsed.collect())) == [(good[1], "0001-01-01 00:00:00"), (good[0], good[0])]

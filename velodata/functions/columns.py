@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from velodata.schema import TRIP_TIME_FORMAT
 
-# Exactly yyyy-MM-dd HH:mm:ss.SSS: the parser alone also accepts one or two fraction digits.
-_TRIP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}$"
+# Exactly yyyy-MM-dd HH:mm:ss.SSS: a parser alone also accepts other forms.
+_TRIP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}\z"
 
 
 def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -32,11 +32,13 @@ def strict_trip_time(text: Column, fmt: str = TRIP_TIME_FORMAT) -> Column:
 
     The value is read as UTC wall-clock and kept zone-less, so the session
     must run in UTC (see ``velodata.session.prepare``). For the standard
-    format the text must also have exactly three fraction digits; another
-    ``fmt`` (say, with an optional fraction) is left to the parser alone.
+    format the text must have exactly its shape, and a cast, much faster than
+    a parser for any format, does the rest. Another ``fmt`` (say, with an
+    optional fraction) is left to the parser alone.
     """
-    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-    return F.when(text.rlike(_TRIP_TIME_SHAPE), parsed) if fmt == TRIP_TIME_FORMAT else parsed
+    if fmt == TRIP_TIME_FORMAT:
+        return F.when(text.rlike(_TRIP_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
 def hour_ntz(ts: Column) -> Column:

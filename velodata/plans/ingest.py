@@ -166,8 +166,10 @@ def trips_replace_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after merging January, February, March, then January again."""
     prepare(spark)
     table = f"{work_area(spark, 'trips')}/trips"
-    typed = common.typed_lines(spark, data_dir)
+    lines = read_table(spark, data_dir, "trip_csv_rows")
     for y, m in [*FILE_MONTHS, (2024, 1)]:
+        # By the archives' names, the scan leaves out files and row groups of other months.
+        typed = typed_trip_lines(lines.where(F.col("archive").startswith(f"{y:04d}{m:02d}")))
         load_trips(spark, materialized(month_batch(typed, y, m)), table)
     return trip_table.read(spark, table).select(*TRIP_COLUMNS)
 
