@@ -101,6 +101,28 @@ def test_clashing_keys_start_the_phrases_over(spark, monkeypatch):
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
 
 
+def test_frequent_phrases_take_no_more_rows_to_count(spark, monkeypatch):
+    """Rows for each frequent phrase and each task would grow with the square of a corpus."""
+    rng = np.random.default_rng(3)
+    docs = spark.createDataFrame([("en", drawn(rng, 30)) for _ in range(40)], "lang string, text string").repartition(4)
+    frame, made = type(docs), []
+    map_in_arrow = frame.mapInArrow
+
+    def counting(df, func, schema, *args, **kwargs):
+        out = map_in_arrow(df, func, schema, *args, **kwargs)
+        if "place" in df.columns and "n" in out.columns:
+            made.append(out.count())
+        return out
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    rows = []
+    for least in (5, 50):
+        _, (_, pairs) = phrases.frequent_phrases(docs, longest=2, least=least)
+        rows.append((pairs.count() > 0, sum(made)))
+        made.clear()
+    assert rows == [(True, rows[0][1]), (False, rows[0][1])]
+
+
 def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 

@@ -6,9 +6,11 @@ all phrases that are one word longer; these are counted, and only occurrences of
 frequent ones enter the next relation. Places are numbered so that a gap lies
 between two pieces of text, so adjacent places never belong to different pieces.
 
-A phrase is known by a 64-bit key made from the keys of its two parts. Keys that
-two frequent phrases share would spoil the counts, so the counting looks for
-them, and the whole run starts over with other keys if it finds any.
+A word is known by a 64-bit key, a hash. If a frequent word shares its key with
+another word, the counts are spoilt, and the whole run starts over with other keys.
+In a relation, a phrase is known by its number among the frequent phrases of its
+length. The key of a longer phrase is made from the numbers of its two parts, so
+it belongs to no other phrase, and one count of these keys is all it takes.
 """
 
 from __future__ import annotations
@@ -40,20 +42,15 @@ GROUP_BYTES = 8 << 20
 SLICE = 1 << 16
 #: Bytes handed to a worker at a time. Its tables come on top, so this is less than for other jobs.
 BATCH_BYTES = 4 << 20
-#: Bits of the filter that tells frequent keys; its size, 8 MB, is the same for any corpus.
-FILTER_BITS = 26
-
-#: The part of a key by which phrases are counted at first: 40 bits.
-KEY_START = -1 << 24
 
 #: Characters that end a piece of text become this word, which no piece can hold.
 _BREAK = b"."
 _SPACED = bytes(0x0A if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b == 0x09 else b for b in range(256)).lower()
-_RELATION = "place array<int>, phrase array<long>"
+_RELATION = "place array<int>, phrase array<int>"
 
 
 class PhraseKeyClash(Exception):
-    """Two phrases have the same key, and at least one of them may be frequent."""
+    """Two words have the same key, and at least one of them may be frequent."""
 
 
 def words_and_breaks(text: str | None) -> list[bytes]:
@@ -61,13 +58,6 @@ def words_and_breaks(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_SPACED).replace(b"\n", b" . ").split()
 
 
-def joined_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Keys of the phrases whose first and last parts, all words but one, have these keys."""
-    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last.view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
-
-
 def _sliced(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (rows.slice(at, SLICE) for at in range(0, rows.num_rows, SLICE))
 
@@ -97,19 +87,21 @@ def _word_key(lang: str, word: bytes, seed: int) -> int:
     return xxhash.xxh64_intdigest(lang.encode() + b"\0" + word, seed) - (1 << 63)
 
 
-class _Keys(dict):
-    """Keys of the words of a language, computed once for each word held; a break has the key 0."""
+class _Numbers(dict):
+    """Numbers of the words of a language, looked up once for each word held; -1 for breaks and infrequent words."""
 
-    def __init__(self, lang: str, seed: int):
-        super().__init__({_BREAK: 0})
-        self.lang, self.seed = lang, seed
+    def __init__(self, lang: str, seed: int, frequent: np.ndarray):
+        super().__init__({_BREAK: -1})
+        self.lang, self.seed, self.frequent = lang, seed, frequent
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > HELD:
             self.clear()
-            self[_BREAK] = 0
-        self[word] = key = _word_key(self.lang, word, self.seed)
-        return key
+            self[_BREAK] = -1
+        key = _word_key(self.lang, word, self.seed)
+        at = int(self.frequent.searchsorted(key))
+        self[word] = number = at if at < len(self.frequent) and self.frequent[at] == key else -1
+        return number
 
 
 def _relation(place: np.ndarray, phrase: np.ndarray) -> pa.RecordBatch:
@@ -121,20 +113,20 @@ def _relation(place: np.ndarray, phrase: np.ndarray) -> pa.RecordBatch:
 def _find_words(seed: int, frequent):
     def block(texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         phrases = np.concatenate(texts)
-        kept = np.flatnonzero((phrases != 0) & _holds(frequent.value, phrases))
+        kept = np.flatnonzero(phrases >= 0)
         if len(kept):
             yield _relation(kept.astype(np.int32), phrases[kept])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: dict[str, _Keys] = {}
+        numbers: dict[str, _Numbers] = {}
         held, size = [], 0
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 lang = lang.as_py()
-                known = keys.get(lang) or keys.setdefault(lang, _Keys(lang, seed))
+                known = numbers.get(lang) or numbers.setdefault(lang, _Numbers(lang, seed, frequent.value))
                 words = words_and_breaks(text.as_py())
                 words.append(_BREAK)
-                held.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
+                held.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
                 size += len(words)
                 if size > BLOCK:
                     yield from block(held)
@@ -151,93 +143,64 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             yield place.values.to_numpy(), phrase.values.to_numpy()
 
 
-def _adjacent(place: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge-join of a sorted block with itself, one place on: places, first parts and last parts."""
+def _adjacent(place: np.ndarray, phrase: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge-join of a sorted block with itself, one place on: places and keys of phrases made from ``parts`` parts."""
     at = np.flatnonzero(np.diff(place) == 1)
-    return place[at], phrase[at], phrase[at + 1]
-
-
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of longer phrases by the start of their keys alone: many rows, so short ones."""
-    held, size = [], 0
-    for place, phrase in _blocks(batches):
-        _, first, last = _adjacent(place, phrase)
-        held.append(joined_keys(first, last) & KEY_START)
-        size += len(first)
-        if size > 16 * SLICE:
-            yield from _sliced(pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["phrase", "n"]))
-            held, size = [], 0
-    if held:
-        yield from _sliced(pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["phrase", "n"]))
-
-
-def _count_pairs(likely):
-    """Counts of the longer phrases that ``likely`` holds: their keys, those of both parts, and how often they occur."""
-
-    def counted(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        first, last = (np.concatenate(parts) for parts in zip(*held))
-        order = np.lexsort((last, first))
-        first, last = first[order], last[order]
-        new = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(last) != 0))[:len(first)])
-        times = np.diff(np.append(new, len(first)))
-        return _sliced(pa.record_batch([joined_keys(first[new], last[new]), first[new], last[new], times],
-                                       ["phrase", "first", "last", "n"]))
+    return place[at], phrase[at].astype(np.int64) * parts + phrase[at + 1]
+
+
+def _count_longer(parts: int):
+    """Counts of longer phrases by their keys."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> Iterator[pa.RecordBatch]:
+            return _sliced(pa.record_batch([*np.unique(np.concatenate(held), return_counts=True)], ["phrase", "n"]))
+
         held, size = [], 0
         for place, phrase in _blocks(batches):
-            _, first, last = _adjacent(place, phrase)
-            kept = _holds(likely.value, joined_keys(first, last))
-            held.append((first[kept], last[kept]))
-            size += len(held[-1][0])
-            if size > 8 * SLICE:
-                yield from counted(held)
+            held.append(_adjacent(place, phrase, parts)[1])
+            size += len(held[-1])
+            if size > 16 * SLICE:
+                yield from counted()
                 held, size = [], 0
         if held:
-            yield from counted(held)
+            yield from counted()
 
     return count
 
 
-def _extend(frequent):
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for place, phrase in _blocks(batches):
-            place, first, last = _adjacent(place, phrase)
-            longer = joined_keys(first, last)
-            kept = _holds(frequent.value, longer)
-            if kept.any():
-                yield _relation(place[kept], longer[kept])
+def _add_parts(parts):
+    """Adds the keys of both parts to counted phrases."""
 
-    return extend
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                first, last = np.divmod(batch["phrase"].to_numpy(), len(parts.value))
+                yield pa.record_batch([batch["phrase"], pa.array(parts.value[first]), pa.array(parts.value[last]), batch["n"]],
+                                      ["phrase", "first", "last", "n"])
 
+    return add
 
-def _filter(frequent: DataFrame) -> np.ndarray:
-    """A table of one bit for each possible start of a key, set where a frequent key starts so.
 
-    The bits are gathered in words of 32, so at most 2^21 rows reach the driver.
-    An infrequent phrase that slips through costs a little time: its longer
-    phrases are no more frequent than itself, and their counts drop them.
-    """
-    start = F.shiftrightunsigned("phrase", 64 - FILTER_BITS)
-    words = frequent.groupBy(F.shiftright(start, 5).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - FILTER_BITS}) & 31 as int))")).alias("bits"))
-    rows = words.toArrow()
-    table_ = np.zeros(1 << FILTER_BITS - 5, np.uint32)
-    table_[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
-    return table_
+def _extend(parts: int, frequent):
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, phrase in _blocks(batches):
+            place, longer = _adjacent(place, phrase, parts)
+            number = frequent.value.searchsorted(longer)
+            kept = np.flatnonzero(frequent.value.take(number, mode="clip") == longer) if len(frequent.value) else []
+            if len(kept):
+                yield _relation(place[kept], number[kept].astype(np.int32))
 
+    return extend
 
-def _holds(table_: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    start = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-    return (table_[start >> np.uint64(5)] >> (start & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
+def _numbered(frequent: DataFrame):
+    """The sorted keys of frequent phrases, for all workers; a phrase's number is its place there.
 
-def _checked(counts: DataFrame, clash, least: int) -> DataFrame:
-    """The frequent rows of a table of counts, stored, once no key stands for two phrases."""
-    frequent = stored(counts.where(F.col("n") >= least), "phrases")
-    if frequent.where(clash).limit(1).count():
-        raise PhraseKeyClash
-    return frequent
+    This takes 8 bytes a phrase. Each occurs ``least`` times, so there are far fewer of them than words in the corpus.
+    """
+    keys = np.sort(frequent.select("phrase").toArrow()["phrase"].to_numpy())
+    return frequent.sparkSession.sparkContext.broadcast(keys)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, seed: int = 0) -> tuple:
@@ -252,21 +215,22 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     counts = stored(words.groupBy("phrase").agg(F.min(word).alias("w"), F.max(word).alias("other"), F.sum("n").alias("n")),
                     "word-counts")
     totals = counts.groupBy("w.lang").agg(F.sum("n").alias("total"))
-    tables = [_checked(counts, (F.col("w") != F.col("other")) | (F.col("phrase") == 0), least).select("w.lang", "phrase", "w.word", "n")]
-    occurrences = docs.mapInArrow(_find_words(seed, spark.sparkContext.broadcast(_filter(tables[0]))), _RELATION)
+    frequent = stored(counts.where(F.col("n") >= least), "phrases")
+    if frequent.where((F.col("w") != F.col("other"))).limit(1).count():
+        raise PhraseKeyClash
+    tables = [frequent.select("w.lang", "phrase", "w.word", "n")]
+    parts = _numbered(frequent)
+    occurrences = docs.mapInArrow(_find_words(seed, parts), _RELATION)
     for length in range(2, longest + 1):
         occurrences = stored(occurrences, "occurrences", GROUP_BYTES)
-        # Keys that start alike are counted together, so no frequent phrase is missed; the exact count comes next.
-        starts = occurrences.mapInArrow(_count_keys, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
-        likely = spark.sparkContext.broadcast(_filter(starts.where(F.col("n") >= least)))
-        pairs = occurrences.mapInArrow(_count_pairs(likely), "phrase long, first long, last long, n long")
-        counts = pairs.groupBy("phrase").agg(F.min("first").alias("first"), F.max("first").alias("other_first"),
-                                             F.min("last").alias("last"), F.max("last").alias("other_last"),
-                                             F.sum("n").alias("n"))
-        clash = (F.col("first") != F.col("other_first")) | (F.col("last") != F.col("other_last"))
-        tables.append(_checked(counts, clash, least).select("phrase", "first", "last", "n"))
+        counts = occurrences.mapInArrow(_count_longer(len(parts.value)), "phrase long, n long").groupBy("phrase").agg(
+            F.sum("n").alias("n"))
+        tables.append(stored(counts.where(F.col("n") >= least).mapInArrow(
+            _add_parts(parts), "phrase long, first long, last long, n long"), "phrases"))
         if length < longest:
-            occurrences = occurrences.mapInArrow(_extend(spark.sparkContext.broadcast(_filter(tables[-1]))), _RELATION)
+            longer = _numbered(tables[-1])
+            occurrences = occurrences.mapInArrow(_extend(len(parts.value), longer), _RELATION)
+            parts = longer
     return totals, tables
 
 
